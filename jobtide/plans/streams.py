@@ -1,0 +1 @@
+"""Streaming jobs (being built)."""
