@@ -98,15 +98,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     ).distinct().checkpoint()
     labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        offered = undirected.join(labels, undirected["src"] == labels["node"]).select(
+        offered = undirected.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label"
         )
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-        jumped = best.alias("x").join(
-            best.alias("y"), F.col("x.label") == F.col("y.node"), "left"
-        ).select(
-            F.col("x.node").alias("node"),
-            F.least(F.col("x.label"), F.coalesce(F.col("y.label"), F.col("x.label"))).alias("label"),
+        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        of_label = best.select(F.col("node").alias("label"), F.col("label").alias("_next"))
+        jumped = best.join(of_label, "label", "left").select(
+            "node", F.least("label", F.coalesce("_next", "label")).alias("label")
         ).checkpoint()
         changed = jumped.join(labels, ["node", "label"], "left_anti")
         labels = jumped
