@@ -132,6 +132,8 @@ def spread(pages: DataFrame) -> DataFrame:
     Large inputs already come in many file splits and are left as they are:
     the page bodies are then never shuffled before extraction.
     """
+    if pages.isStreaming:
+        return pages
     slots = pages.sparkSession.sparkContext.defaultParallelism
     if pages.rdd.getNumPartitions() < slots:
         return pages.repartition(slots)
@@ -169,6 +171,37 @@ def extract_cards(
     )
 
 
+def _count_batches(batches, sel: CardSelectors, out_schema):
+    for batch in batches:
+        ids = batch.column("capture_id").to_pylist()
+        pages = batch.column("html").to_pylist()
+        cards, valid = [], []
+        for html in pages:
+            rows = list(cards_of_page(html, sel)) if html else []
+            cards.append(len(rows))
+            valid.append(sum(1 for r in rows if None not in (r[1], r[2], r[3], r[5])))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(ids, pa.int64()), pa.array(cards, pa.int64()), pa.array(valid, pa.int64())]
+            + [batch.column(name) for name in out_schema.names[3:]],
+            schema=out_schema,
+        )
+
+
+def count_cards(pages: DataFrame, selectors: CardSelectors = CardSelectors(), carry: tuple = ()) -> DataFrame:
+    """One row per page: ``capture_id, cards, valid_cards`` plus ``carry`` columns."""
+    ship_package(pages.sparkSession)
+    sel = selectors
+    out_type = T.StructType(
+        [T.StructField("capture_id", T.LongType()), T.StructField("cards", T.LongType()),
+         T.StructField("valid_cards", T.LongType())]
+        + [pages.schema[name] for name in carry]
+    )
+    arrow_schema = pa.schema([(f.name, _arrow_type(f.dataType)) for f in out_type.fields])
+    return spread(pages.select("capture_id", "html", *carry)).mapInArrow(
+        lambda it: _count_batches(it, sel, arrow_schema), out_type
+    )
+
+
 def extract_details(pages: DataFrame, selectors: DetailSelectors = DetailSelectors()) -> DataFrame:
     """One row per non-empty detail page with its raw fields (``schemas.DETAILS``)."""
     ship_package(pages.sparkSession)

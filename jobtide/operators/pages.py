@@ -37,27 +37,39 @@ def earliest_usable(captures: DataFrame, key=REQUEST) -> DataFrame:
     )
 
 
-def chosen_page_cards(captures: DataFrame, selectors: CardSelectors = CardSelectors()) -> DataFrame:
-    """Cards of the chosen capture of every request, plus one marker row
-    (null ``card_pos``) for a chosen page without cards.
+def page_cards(captures: DataFrame, selectors: CardSelectors = CardSelectors()) -> DataFrame:
+    """Cards of every usable capture, plus one marker row (null ``card_pos``)
+    for a usable page without cards, each carrying its page's columns.
 
-    Cards are extracted from every usable capture where it lies, and the
-    choice is made afterwards on the much narrower card rows, so the page
-    bodies are never shuffled.  ``_copy`` tells delivered copies of one
-    capture apart; it is derived from the scan position, so a recomputed
-    partition gets the same values.
+    ``_copy`` tells delivered copies of one capture apart; it is derived
+    from the scan position, so a recomputed partition gets the same values.
     """
     pages = captures.filter(is_usable()).withColumn("_copy", F.monotonically_increasing_id())
-    cards = extract_cards(pages, selectors, carry=tuple(PAGE_COLUMNS) + ("_copy",), mark_empty=True)
-    pick = F.struct("fetched_at", "capture_id", "_copy")
+    return extract_cards(pages, selectors, carry=tuple(PAGE_COLUMNS) + ("_copy",), mark_empty=True)
+
+
+def choose_cards(cards: DataFrame, tie=("_copy",)) -> DataFrame:
+    """Keep the cards of the earliest capture of every request (ties to the
+    smaller ``capture_id``, then to one delivered copy)."""
+    pick = F.struct("fetched_at", "capture_id", *tie)
     first = F.min(pick).over(Window.partitionBy(*REQUEST))
     return (
         cards.withColumn("_first", first)
         .filter(F.col("_first") == pick)
-        .drop("_copy", "_first")
+        .drop("_first", *tie)
     )
 
 
+def chosen_page_cards(captures: DataFrame, selectors: CardSelectors = CardSelectors()) -> DataFrame:
+    """Cards of the chosen capture of every request, with marker rows.
+
+    Cards are extracted from every usable capture where it lies, and the
+    choice is made afterwards on the much narrower card rows, so the page
+    bodies are never shuffled.
+    """
+    return choose_cards(page_cards(captures, selectors))
+
+
 def listing_cards(captures: DataFrame, selectors: CardSelectors = CardSelectors()) -> DataFrame:
     """Cards of chosen pages, marker rows removed."""
     return chosen_page_cards(captures, selectors).filter(F.col("card_pos").isNotNull())
