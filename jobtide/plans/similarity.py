@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.text import posting_key, unit_id
 from jobtide.operators import details, pages
 from jobtide.plans.analytics import match_titles
+from jobtide.session import materialize
 from jobtide.sources.tables import Catalog
 
 UNIT = pages.UNIT
@@ -89,27 +90,54 @@ def description_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """``node, component``: the smallest node id reachable from each node.
 
-    Each round takes the smallest label among a node and its neighbours,
-    then jumps every label to its own label (``L(v) = L(L(v))``), which
-    shortens chains of labels; rounds stop when no label changes.
+    Label contraction: every round maps the edges onto the current labels,
+    hooks each label to its smallest neighbouring label (only to smaller
+    ones, so the hooks form a forest), jumps pointers until every label
+    points at its root, and relabels.  Edges between merged labels vanish,
+    so the edge set shrinks every round and about log2(n) rounds suffice;
+    no node's neighbourhood is ever collected.
     """
-    undirected = edges.select("src", "dst").unionByName(
+    labels = materialize(nodes.select("node", F.col("node").alias("label")), "cc-labels")
+    und = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    )
+    links = materialize(und.filter(F.col("src") != F.col("dst")).distinct(), "cc-links")
     for _ in range(max_rounds):
-        offered = undirected.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
+        of_src = labels.select(F.col("node").alias("src"), F.col("label").alias("a"))
+        of_dst = labels.select(F.col("node").alias("dst"), F.col("label").alias("b"))
+        links = materialize(
+            links.join(of_src, "src").join(of_dst, "dst")
+            .filter(F.col("a") != F.col("b"))
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .distinct(),
+            "cc-links",
         )
-        best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        of_label = best.select(F.col("node").alias("label"), F.col("label").alias("_next"))
-        jumped = best.join(of_label, "label", "left").select(
-            "node", F.least("label", F.coalesce("_next", "label")).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels, ["node", "label"], "left_anti")
-        labels = jumped
-        if changed.isEmpty():
+        if links.isEmpty():
             break
+        parent = materialize(
+            links.groupBy(F.col("src").alias("a")).agg(F.min("dst").alias("p"))
+            .filter(F.col("p") < F.col("a")),
+            "cc-parent",
+        )
+        while True:
+            up = parent.select(F.col("a").alias("p"), F.col("p").alias("pp"))
+            jumped = materialize(
+                parent.join(up, "p", "left").select(
+                    "a", F.coalesce("pp", "p").alias("p"), F.col("pp").isNotNull().alias("_moved")
+                ),
+                "cc-parent",
+            )
+            moved = not jumped.filter("_moved").isEmpty()
+            parent = jumped.drop("_moved")
+            if not moved:
+                break
+        roots = parent.select(F.col("a").alias("label"), F.col("p").alias("_root"))
+        labels = materialize(
+            labels.join(roots, "label", "left").select(
+                "node", F.coalesce("_root", "label").alias("label")
+            ),
+            "cc-labels",
+        )
     else:
         raise RuntimeError("connected components did not converge")
     return labels.withColumnRenamed("label", "component")

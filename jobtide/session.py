@@ -92,3 +92,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the shared checkpoint
+    root and read it back.
+
+    Like ``checkpoint()`` this cuts the lineage, and in addition the result
+    carries the real size of the written files as its statistics, so that
+    iterative jobs do not compound the size estimates of earlier rounds.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
