@@ -2,19 +2,29 @@
 
 Captured pages are HTML fragments, not well-formed XML: ``img`` is never
 closed, class lists span lines, comments hide whole cards and scripts carry
-markup inside strings.  ``ElementIndex`` runs the standard library's
-tokenizer once over a page and records, for every element in document order,
-its tag, class tokens, attributes, the range of text it covers and the range
-of its descendants.  Field selectors ("first descendant with tag T and whole
-class token C") are then cheap range scans.
-
-This module is plain Python with no Spark dependency; the DataFrame operators
-in ``jobtide.operators.extract`` call it inside ``mapInArrow`` tasks.
+markup inside strings.  ``ElementIndex`` tokenizes a page once with a few
+regular expressions (the same tag, attribute and comment rules as the
+standard library's ``html.parser``) and records, for every element in
+document order, its tag, the range of text it covers and the range of its
+descendants.  Attributes are parsed only for the elements a selector asks
+about.  Field selectors ("first descendant with tag T and whole class token
+C") are then cheap range scans.
+
+Rules: tag and attribute names are lower-cased; an end tag closes the
+nearest open element of its name and everything opened after it, and is
+ignored when no such element is open; void elements and ``<x/>`` close at
+once; comments, declarations and processing instructions carry no text;
+``script`` and ``style`` hold raw text, which is not element text; text and
+attribute values are entity-decoded.
+
+This module is plain Python with no Spark dependency; the DataFrame
+operators in ``jobtide.operators.extract`` call it inside ``mapInArrow``.
 """
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import re
+from html import unescape
 
 # Elements that never have content or an end tag in HTML.
 VOID_TAGS = frozenset(
@@ -23,87 +33,128 @@ VOID_TAGS = frozenset(
 # Elements whose content is raw text: no elements inside, and not element text.
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 
-
-class ElementIndex(HTMLParser):
+_TOKEN = re.compile(
+    r"<!--.*?(?:--\s*>|\Z)"                                        # comment
+    r"|</\s*([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"                   # end tag
+    r"""|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""  # start tag
+    r"|<![^>]*>|<\?[^>]*>",                                        # declaration, instruction
+    re.S,
+)
+_ATTR = re.compile(
+    r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?(?:\s|/(?!>))*"""
+)
+_RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in RAW_TEXT_TAGS}
+
+
+def parse_attrs(body: str) -> dict:
+    """Attributes of a start tag body; the first of a repeated name wins."""
+    attrs: dict = {}
+    text = " " + body
+    k, n = 0, len(text)
+    while k < n:
+        m = _ATTR.match(text, k)
+        if not m or m.end() == k:
+            k += 1
+            continue
+        name = m.group(1).lower()
+        value = m.group(3)
+        if value is None:
+            value = ""
+        elif len(value) > 1 and value[0] in "'\"" and value[0] == value[-1]:
+            value = value[1:-1]
+        if name not in attrs:
+            attrs[name] = unescape(value)
+        k = m.end()
+    return attrs
+
+
+class ElementIndex:
     """Flat, document-ordered index of the elements of one page."""
 
+    __slots__ = ("tags", "bodies", "text_from", "text_to", "last_desc", "raw", "texts", "_attrs", "_classes")
+
     def __init__(self, html: str):
-        super().__init__(convert_charrefs=True)
         self.tags: list[str] = []
-        self.classes: list[frozenset] = []
-        self.attrs: list[dict] = []
+        self.bodies: list[str] = []
         self.text_from: list[int] = []
         self.text_to: list[int] = []
         self.last_desc: list[int] = []
-        self.raw: dict[int, list[str]] = {}
+        self.raw: dict[int, str] = {}
         self.texts: list[str] = []
-        self._open: list[int] = []
-        self.feed(html)
-        self.close()
-        while self._open:
-            self._finish(self._open.pop())
-
-    # -- tokenizer callbacks -------------------------------------------------
-    def handle_starttag(self, tag, attrs):
-        self._start(tag, attrs)
-        if tag in VOID_TAGS:
-            self._finish(self._open.pop())
-
-    def handle_startendtag(self, tag, attrs):
-        self._start(tag, attrs)
-        self._finish(self._open.pop())
-
-    def handle_endtag(self, tag):
-        for depth in range(len(self._open) - 1, -1, -1):
-            if self.tags[self._open[depth]] == tag:
-                while len(self._open) > depth:
-                    self._finish(self._open.pop())
-                return
-        # An end tag with no open element of that name is ignored.
-
-    def handle_data(self, data):
-        if self._open and self.tags[self._open[-1]] in RAW_TEXT_TAGS:
-            self.raw[self._open[-1]].append(data)
-        else:
-            self.texts.append(data)
-
-    # Comments, declarations and processing instructions carry no text.
-
-    def _start(self, tag, attrs):
-        idx = len(self.tags)
-        values = {}
-        for name, value in attrs:
-            if name not in values:
-                values[name] = "" if value is None else value
-        self.tags.append(tag)
-        self.classes.append(frozenset(values.get("class", "").split()))
-        self.attrs.append(values)
-        self.text_from.append(len(self.texts))
-        self.text_to.append(-1)
-        self.last_desc.append(idx)
-        if tag in RAW_TEXT_TAGS:
-            self.raw[idx] = []
-        self._open.append(idx)
-
-    def _finish(self, idx):
+        self._attrs: dict[int, dict] = {}
+        self._classes: dict[int, frozenset] = {}
+        opened: list[int] = []
+        pos, n = 0, len(html)
+        search = _TOKEN.search
+        while pos < n:
+            m = search(html, pos)
+            if m is None:
+                self._text(html[pos:])
+                break
+            if m.start() > pos:
+                self._text(html[pos:m.start()])
+            pos = m.end()
+            end_tag, start_tag = m.group(1), m.group(2)
+            if end_tag is not None:
+                tag = end_tag.lower()
+                for depth in range(len(opened) - 1, -1, -1):
+                    if self.tags[opened[depth]] == tag:
+                        while len(opened) > depth:
+                            self._finish(opened.pop())
+                        break
+            elif start_tag is not None:
+                tag = start_tag.lower()
+                body = m.group(3)
+                idx = len(self.tags)
+                self.tags.append(tag)
+                self.bodies.append(body)
+                self.text_from.append(len(self.texts))
+                self.text_to.append(-1)
+                self.last_desc.append(idx)
+                if tag in VOID_TAGS or body.endswith("/"):
+                    self._finish(idx)
+                elif tag in RAW_TEXT_TAGS:
+                    close = _RAW_END[tag].search(html, pos)
+                    stop = close.start() if close else n
+                    self.raw[idx] = html[pos:stop]
+                    self._finish(idx)
+                    pos = close.end() if close else n
+                else:
+                    opened.append(idx)
+        while opened:
+            self._finish(opened.pop())
+
+    def _text(self, s: str) -> None:
+        self.texts.append(unescape(s) if "&" in s else s)
+
+    def _finish(self, idx: int) -> None:
         self.text_to[idx] = len(self.texts)
         self.last_desc[idx] = len(self.tags) - 1
 
     # -- queries -------------------------------------------------------------
+    def attrs(self, idx: int) -> dict:
+        found = self._attrs.get(idx)
+        if found is None:
+            found = self._attrs[idx] = parse_attrs(self.bodies[idx])
+        return found
+
+    def classes(self, idx: int) -> frozenset:
+        found = self._classes.get(idx)
+        if found is None:
+            found = self._classes[idx] = frozenset(self.attrs(idx).get("class", "").split())
+        return found
+
     def find_all(self, tag: str, token: str | None = None, within: int | None = None):
         """Indexes of elements with ``tag`` (and whole class ``token``), in order."""
         lo, hi = (0, len(self.tags) - 1) if within is None else (within + 1, self.last_desc[within])
-        tags, classes = self.tags, self.classes
-        return [
-            i for i in range(lo, hi + 1)
-            if tags[i] == tag and (token is None or token in classes[i])
-        ]
+        tags = self.tags
+        return [i for i in range(lo, hi + 1) if tags[i] == tag and (token is None or token in self.classes(i))]
 
     def find_first(self, tag: str, token: str | None, within: int):
         """First descendant of ``within`` matching ``tag`` and ``token``, or None."""
-        tags, classes = self.tags, self.classes
+        tags = self.tags
         for i in range(within + 1, self.last_desc[within] + 1):
-            if tags[i] == tag and (token is None or token in classes[i]):
+            if tags[i] == tag and (token is None or token in self.classes(i)):
                 return i
         return None
 
@@ -112,10 +163,10 @@ class ElementIndex(HTMLParser):
         return "".join(self.texts[self.text_from[idx]:self.text_to[idx]]).strip()
 
     def attr(self, idx: int, name: str):
-        return self.attrs[idx].get(name)
+        return self.attrs(idx).get(name)
 
     def raw_text(self, idx: int) -> str:
-        return "".join(self.raw.get(idx, ()))
+        return self.raw.get(idx, "")
 
 
 def first_text(dom: ElementIndex, tag: str, token: str, within: int):

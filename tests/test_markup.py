@@ -94,3 +94,26 @@ def test_detail_fields():
         {"criterion": "Seniority level", "value": "Entry"},
         {"criterion": "Industries", "value": None},
     ]
+
+
+def test_same_fields_as_the_stdlib_tokenizer():
+    import os
+
+    import pyarrow.parquet as pq
+
+    import markup_reference
+    from conftest import data_root
+    from jobtide.operators import extract
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root(), folder)
+        search = [h for h in pq.read_table(os.path.join(base, "search_captures.parquet")).column("html").to_pylist() if h]
+        detail = [h for h in pq.read_table(os.path.join(base, "detail_captures.parquet")).column("html").to_pylist() if h]
+        fast = ([list(extract.cards_of_page(h)) for h in search], [extract.details_of_page(h) for h in detail])
+        saved = extract.ElementIndex
+        try:
+            extract.ElementIndex = markup_reference.ElementIndex
+            slow = ([list(extract.cards_of_page(h)) for h in search], [extract.details_of_page(h) for h in detail])
+        finally:
+            extract.ElementIndex = saved
+        assert fast == slow
