@@ -170,14 +170,15 @@ def title_training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     category matched by name if there is one, else the smallest category.
     """
     cat = Catalog(spark, data_dir)
-    titles = pages.provenance_listings(cat.search_captures).select("job_title").distinct()
+    # Training passes over the titles several times; extract the pages once.
+    titles = pages.provenance_listings(cat.search_captures).select("job_title").distinct().checkpoint()
     matched = match_titles(titles, cat.job_taxonomy)
     labels = matched.groupBy("job_title").agg(
         F.min_by("category", F.struct(F.when(F.col("via") == "name", 0).otherwise(1), F.col("category")))
         .alias("category")
     )
     unmatched = titles.join(labels, "job_title", "left_anti")
-    return labels, unmatched
+    return labels.checkpoint(), unmatched
 
 
 def title_model(train: DataFrame):
