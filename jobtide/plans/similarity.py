@@ -4,7 +4,7 @@ overlapping searches, and a title classifier.
 All three avoid forming all pairs of a large group.  Near duplicates are
 found by MinHash banding, so only descriptions that agree on a whole band
 meet; overlapping units are linked to one representative per posting (a
-star, not a clique) and joined into components by label propagation with
+star, not a clique) and joined into components by label contraction with
 pointer jumping; the classifier is Spark ML over hashed title words.
 """
 

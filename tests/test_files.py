@@ -106,3 +106,16 @@ def test_merging_the_output_again_changes_nothing(spark):
     again = mg.merge(lines_table(spark, [("jobs.jsonl", [r.line for r in as_lines])]))
     key = lambda df: sorted(tuple(r) for r in df.select("rank", "job_url", "job_title").collect())
     assert key(again) == key(once)
+
+
+def test_read_lines_then_merge(spark, tmp_path):
+    (tmp_path / "shards").mkdir()
+    (tmp_path / "jobs.jsonl").write_text(line("u1", "canon") + "\n" + line("u2", "c2") + "\n")
+    (tmp_path / "shards" / "jobs.a.jsonl").write_text(line("u2", "a") + "\n" + line("u3", "a3") + "\n")
+    (tmp_path / "shards" / "jobs.b.jsonl").write_text(line("u4", "b") + "\n" + '{"job_url": "u5"' + "\n")
+    lines = files.read_lines(spark, str(tmp_path), ["jobs.jsonl", "shards/jobs.a.jsonl", "shards/jobs.b.jsonl"])
+    got = sorted((r.file_name, r.line_no) for r in lines.collect())
+    assert got == [("jobs.jsonl", 1), ("jobs.jsonl", 2), ("shards/jobs.a.jsonl", 1),
+                   ("shards/jobs.a.jsonl", 2), ("shards/jobs.b.jsonl", 1), ("shards/jobs.b.jsonl", 2)]
+    merged = {r.job_url: r.job_title for r in mg.merge(lines).collect()}
+    assert merged == {"u1": "canon", "u2": "c2", "u3": "a3"}
