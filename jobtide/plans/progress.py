@@ -123,3 +123,31 @@ def cursor_chain_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_capture_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched, per-unit deduplicated listings from each unit's cursor on."""
     return _pipeline(spark, data_dir).ingest()
+
+
+def unit_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How productive each captured search is, to plan the next sweep.
+
+    Per unit: capture rows and failed ones, pages on the chain from offset 0,
+    valid cards on those pages, distinct URLs among them and the share of
+    cards that repeat a URL already seen in the unit.
+    """
+    p = _pipeline(spark, data_dir, details=False, cursor=False)
+    members, summary = p.chain(p.zero_roots)
+    on_chain = p.listings.join(members.select(*UNIT, "start"), UNIT + ["start"], "left_semi")
+    urls = on_chain.groupBy(*UNIT).agg(F.count_distinct("job_url").alias("unique_urls"))
+    caps = p.search_captures.groupBy(*UNIT).agg(
+        F.count("*").alias("captures"),
+        F.count_if(F.col("status") != 200).alias("failed_captures"),
+    )
+    return (
+        summary.join(caps, UNIT).join(urls, UNIT, "left")
+        .select(
+            unit_id(*[F.col(c) for c in UNIT]).alias("unit_id"),
+            "captures", "failed_captures", "pages", "valid_cards",
+            F.coalesce("unique_urls", F.lit(0)).cast("bigint").alias("unique_urls"),
+            F.when(F.col("valid_cards") > 0,
+                   1 - F.coalesce("unique_urls", F.lit(0)) / F.col("valid_cards")).alias("repeat_share"),
+            "stop_reason",
+        )
+    )
