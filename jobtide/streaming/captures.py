@@ -96,6 +96,10 @@ class CaptureStreamJob:
     per-unit deduplicated listings with cursors), ``"keys"`` (distinct unit
     and URL keys of valid cards) and ``"pay"`` (pay statistics per currency
     over the first card of each key).
+
+    ``state_dir`` belongs inside the stream's checkpoint folder (for example
+    ``<checkpoint>/tables``), so the job's tables and Spark's progress are
+    kept, and discarded, together.
     """
 
     def __init__(

@@ -30,6 +30,13 @@ def url_bucket(buckets: int = BUCKETS) -> F.Column:
 
 
 class LateDetailUpdate:
+    """Per-batch logic and tables of the stream.
+
+    ``state_dir`` belongs inside the stream's checkpoint folder (for example
+    ``<checkpoint>/tables``), so the job's tables and Spark's progress are
+    kept, and discarded, together.
+    """
+
     def __init__(self, spark: SparkSession, state_dir: str, buckets: int = BUCKETS):
         self.spark = spark
         self.root = state_dir.rstrip("/")
