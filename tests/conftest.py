@@ -1,5 +1,3 @@
-import datetime as dt
-import decimal
 import os
 import sys
 
@@ -10,11 +8,7 @@ if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
 
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from helpers import data_root  # noqa: E402
 
 
 @pytest.fixture(scope="session")
@@ -33,45 +27,3 @@ def spark():
 @pytest.fixture(scope="session")
 def tables_dir():
     return os.path.join(data_root(), "sf0.01")
-
-
-def normalize(value):
-    """Plain, comparable Python values from Spark rows or DuckDB tuples."""
-    if hasattr(value, "asDict"):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dict):
-        return tuple(normalize(v) for v in value.values())
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return value
-    if isinstance(value, float):
-        return round(value, 9)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), 9)
-    return value
-
-
-def sort_key(row):
-    return tuple((v is None, repr(v)) for v in row)
-
-
-def same_rows(left, right):
-    a = sorted((normalize(r) for r in left), key=sort_key)
-    b = sorted((normalize(r) for r in right), key=sort_key)
-    return a, b
-
-
-def duckdb_rows(data_dir: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in os.listdir(data_dir):
-        if name.endswith(".parquet"):
-            con.execute(
-                f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')"
-            )
-    return con.execute(sql).fetchall()

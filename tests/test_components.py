@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.text import posting_key, unit_id
 from jobtide.plans import listings, similarity
 
-from conftest import data_root
+from helpers import data_root
 
 
 def union_find(pairs, nodes):

@@ -102,7 +102,7 @@ def test_same_fields_as_the_stdlib_tokenizer():
     import pyarrow.parquet as pq
 
     import markup_reference
-    from conftest import data_root
+    from helpers import data_root
     from jobtide.operators import extract
 
     for folder in ("sf0.01", "odd"):

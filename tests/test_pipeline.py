@@ -15,7 +15,7 @@ from jobtide.operators.ingest import ListingPipeline
 from jobtide.plans import listings, progress
 from jobtide.sources.tables import Catalog
 
-from conftest import data_root
+from helpers import data_root
 
 UNIT = ["country", "category", "keyword"]
 

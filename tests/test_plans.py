@@ -7,7 +7,7 @@ import pytest
 
 from jobtide.plans import details, listings, merge, progress
 
-from conftest import data_root
+from helpers import data_root
 
 
 def plan_of(df):

@@ -7,7 +7,7 @@ import pytest
 from jobtide.plans import analytics, details, listings, merge, progress, sinks, units
 from jobtide.plans import reference_names, reference_sql
 
-from conftest import data_root, duckdb_rows, same_rows
+from helpers import data_root, duckdb_rows, same_rows
 
 MODULES = [analytics, details, listings, merge, progress, sinks, units]
 

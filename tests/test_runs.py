@@ -9,7 +9,7 @@ from jobtide.plans import progress, runs
 from jobtide.session import scratch_path
 from jobtide.sources import files
 
-from conftest import data_root
+from helpers import data_root
 
 
 def test_collect_run_is_repeatable(spark):
