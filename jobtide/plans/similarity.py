@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import posting_key, unit_id
+from jobtide.functions.text import normal_form, posting_key, unit_id
 from jobtide.operators import details, pages
-from jobtide.plans.analytics import match_titles
+from jobtide.plans.analytics import match_titles, taxonomy_names
 from jobtide.session import materialize
 from jobtide.sources.tables import Catalog
 
@@ -181,15 +181,22 @@ def title_training_set(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return labels.checkpoint(), unmatched
 
 
+def training_rows(spark: SparkSession, data_dir: str, labelled: DataFrame) -> DataFrame:
+    """Matched titles plus the taxonomy's own job names and aliases, each
+    with its category: the vocabulary a title is matched by."""
+    names = taxonomy_names(Catalog(spark, data_dir).job_taxonomy).select(
+        F.col("norm").alias("job_title"), "category"
+    )
+    return labelled.unionByName(names)
+
+
 def title_model(train: DataFrame):
-    """Spark ML pipeline: title words, hashed term frequencies, IDF, naive Bayes."""
-    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep")
+    """Spark ML pipeline: title words, hashed term counts, multinomial naive Bayes."""
     stages = [
-        indexer,
+        StringIndexer(inputCol="category", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="job_title", outputCol="_words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-        HashingTF(inputCol="_words", outputCol="_tf", numFeatures=1 << 16),
-        IDF(inputCol="_tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=0.5),
+        HashingTF(inputCol="_words", outputCol="features", numFeatures=1 << 16),
+        NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0),
     ]
     return Pipeline(stages=stages).fit(train)
 
@@ -206,19 +213,50 @@ def predict_categories(model, titles: DataFrame) -> DataFrame:
 
 def title_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted category of every title that matches no taxonomy name or alias,
-    from a classifier trained on the titles that do match."""
+    from a classifier trained on the titles that do match (and on the names
+    and aliases themselves)."""
     labelled, unmatched = title_training_set(spark, data_dir)
-    model = title_model(labelled)
+    model = title_model(training_rows(spark, data_dir, labelled))
     return predict_categories(model, unmatched)
 
 
-def title_model_accuracy(spark: SparkSession, data_dir: str, seed: int = 7) -> float:
-    """Accuracy on a held-out fifth of the labelled titles."""
-    labelled, _ = title_training_set(spark, data_dir)
-    train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    model = title_model(train)
-    scored = predict_categories(model, test.select("job_title")).alias("p").join(
-        test.alias("t"), "job_title"
+def implied_categories(spark: SparkSession, data_dir: str, titles: DataFrame, max_words: int = 6) -> DataFrame:
+    """``job_title, category`` for titles that contain, as whole words, the
+    names or aliases of jobs of exactly one category.
+
+    Runs of up to ``max_words`` title words are joined by equality with the
+    normal forms of names and aliases; no title is compared with every name.
+    """
+    names = taxonomy_names(Catalog(spark, data_dir).job_taxonomy).select("norm", "category").distinct()
+    words = F.split(normal_form(F.col("job_title")), " ")
+    runs = titles.select("job_title", words.alias("_w")).select(
+        "job_title",
+        F.explode(F.flatten(F.transform(
+            F.sequence(F.lit(1), F.lit(max_words)),
+            lambda k: F.transform(
+                F.when(F.size("_w") >= k, F.sequence(F.lit(0), F.size("_w") - k))
+                .otherwise(F.array().cast("array<int>")),
+                lambda i: F.array_join(F.slice("_w", i + 1, k), " "),
+            ),
+        ))).alias("norm"),
+    ).distinct()
+    hits = runs.join(names, "norm").select("job_title", "category").distinct()
+    return hits.groupBy("job_title").agg(
+        F.count("*").alias("_n"), F.min("category").alias("category")
+    ).filter(F.col("_n") == 1).drop("_n")
+
+
+def title_model_agreement(spark: SparkSession, data_dir: str) -> tuple[float, int]:
+    """Share of unmatched titles whose predicted category is the one implied by
+    the job names they contain, and how many such titles there are.  The
+    classifier never sees these titles or their implied labels."""
+    labelled, unmatched = title_training_set(spark, data_dir)
+    model = title_model(training_rows(spark, data_dir, labelled))
+    implied = implied_categories(spark, data_dir, unmatched)
+    scored = predict_categories(model, implied.select("job_title")).alias("p").join(
+        implied.alias("t"), "job_title"
     )
-    row = scored.agg(F.avg((F.col("p.category") == F.col("t.category")).cast("double"))).first()
-    return float(row[0]) if row[0] is not None else 0.0
+    row = scored.agg(
+        F.avg((F.col("p.category") == F.col("t.category")).cast("double")), F.count("*")
+    ).first()
+    return (float(row[0]) if row[0] is not None else 0.0), int(row[1])
