@@ -183,6 +183,8 @@ class CaptureStreamJob:
         pipe = _StoredPipeline(chosen, req, batch_units, self.detail, self._roots(batch_units),
                                self.fold_limit)
         members, summary = pipe.chain(pipe.cursor_roots)
+        # Both the listings and the cursors read the chain; walk it once.
+        members, summary = members.checkpoint(), summary.checkpoint()
         on_chain = pipe.listings.join(members.select(*UNIT, "start"), UNIT + ["start"], "left_semi")
         survivors = first_per_unit_url(on_chain)
         if self.detail is not None:
