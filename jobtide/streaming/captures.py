@@ -149,19 +149,25 @@ class CaptureStreamJob:
 
         upto = F.col("batch_id") <= batch_id
         in_touched = F.col("bucket").isin(touched)
+        batch_units = caps.select(*UNIT).distinct()
+        # Bucket pruning picks the files; the semi-join keeps the units of
+        # this batch, the only ones whose listings and keys can change.
         stored = self.spark.read.parquet(self.path("cards")).filter(in_touched & upto)
-        chosen = pages.choose_cards(stored, tie=("batch_id", "_copy")).drop("bucket")
+        requests = self.spark.read.parquet(self.path("requests")).filter(in_touched & upto)
+        mine = stored.join(batch_units, UNIT, "left_semi")
+        chosen = pages.choose_cards(mine, tie=("batch_id", "_copy")).drop("bucket")
         req = (
-            self.spark.read.parquet(self.path("requests")).filter(in_touched & upto)
+            requests.join(batch_units, UNIT, "left_semi")
             .groupBy(*pages.REQUEST).agg(F.max("has_usable").alias("has_usable"))
         )
-        batch_units = caps.select(*UNIT).distinct()
         if "ingest" in self.views:
             self._ingest(batch_id, chosen, req, batch_units, touched)
         if "keys" in self.views:
             self._keys(batch_id, chosen, touched)
         if "pay" in self.views:
-            self._pay(chosen, touched)
+            # Pay statistics are kept per bucket, so they need whole buckets.
+            whole = pages.choose_cards(stored, tie=("batch_id", "_copy")).drop("bucket")
+            self._pay(whole, touched)
 
     # -- views ---------------------------------------------------------------
     def _roots(self, units: DataFrame) -> DataFrame:
