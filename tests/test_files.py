@@ -87,8 +87,10 @@ def test_publish_versions(spark):
     root = scratch_path(spark, "t-publish")
     first = files.publish_version(spark, merged, root)
     assert files.current_version(spark, root) == first
-    back = files.read_published(spark, root).collect()
-    assert [r.job_url for r in back] == ["u2", "u1"] or sorted(r.job_url for r in back) == ["u1", "u2"]
+    back = files.read_published(spark, root)
+    assert sorted(r.job_url for r in back.collect()) == ["u1", "u2"]
+    in_order = back.orderBy("_file", "country", "job_url").collect()
+    assert [r.job_url for r in in_order] == ["u2", "u1"]
 
     failing = merged.withColumn("description", F.raise_error(F.lit("disk full")))
     with pytest.raises(Exception):
