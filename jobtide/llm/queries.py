@@ -6,10 +6,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontaminate, language, mixing, sharding, simhash
+from jobtide.llm import decontaminate, language, licenses, maxent, mixing, passages, sharding, simhash, tokens, vectors
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +61,55 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     found = sharding.assign_shards(table(spark, data_dir, "documents"), shards=8)
     return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each document, and whether they exceed a context of 4096.
+
+    The vocabulary file is looked up in the folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = tokens.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = tokens.add_token_counts(table(spark, data_dir, "documents"), vocabulary)
+    return found.select("row.doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 4096).alias("over_limit"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and group of every embedding; the smallest id of a group is kept."""
+    found = vectors.near_vectors(table(spark, data_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License statements of each document and how sure they are.
+
+    The score grows with the words of the longest statement found.
+    """
+    phrases = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+    found = licenses.find_licenses(table(spark, data_dir, "documents"), phrases)
+    places = F.transform("places", lambda at: at["first"])
+    named = F.transform("places", lambda at: at["label"])
+    detected = F.transform("hits", lambda hit: hit["label"])
+    longest = F.coalesce(F.array_max(F.transform("hits", lambda hit: hit["last"] - hit["first"] + 1)), F.lit(0))
+
+    def joined(labels):
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"),
+        F.array_min(places).cast("bigint").alias("first_word"), F.array_max(places).cast("bigint").alias("last_word"),
+        joined(named).alias("base_labels"), joined(F.concat(named, detected)).alias("labels"),
+        (longest / (longest + 1)).cast("double").alias("score"), "hits",
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model that has seen six sevenths of them."""
+    docs = table(spark, data_dir, "documents")
+    found = maxent.score(docs, docs.filter(~held_out("doc_id", 7)))
+    return found.select("row.doc_id", held_out("row.doc_id", 7).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one."""
+    return passages.shared_passages(table(spark, data_dir, "documents")).withColumnRenamed("source", "source_doc_id")
