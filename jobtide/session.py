@@ -105,4 +105,12 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    written._scratch_path = path
+    return written
+
+
+def discard(written) -> None:
+    """Delete the files of a table that ``materialize`` wrote and that nothing reads any more."""
+    path = written.sparkSession._jvm.org.apache.hadoop.fs.Path(written._scratch_path)
+    path.getFileSystem(written.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
