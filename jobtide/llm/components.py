@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.session import materialize
+from jobtide.session import discard, materialize
 
 
 def _stars(links: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -41,7 +41,8 @@ def connected(links: DataFrame) -> DataFrame:
                 F.struct(F.col("other").alias("node"), F.col("_least").alias("other")),
             )).alias("_e")
         ).select("_e.*").filter("node <> other").distinct()
-        edges = materialize(small, "links")
+        older, edges = edges, materialize(small, "links")
+        discard(older)
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == seen:
             break

@@ -19,14 +19,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.groups import whole_groups
 from jobtide.llm.words import LETTERS_DIGITS, find_words, mix, run_hashes, slices
-from jobtide.session import materialize, ship_package
+from jobtide.session import discard, materialize, ship_package
 
-HASHES = 4
+HASHES = 3
 CHUNK = 128
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, HASHES, dtype=np.uint64)
 
@@ -75,11 +75,19 @@ def compact_windows(hashes: np.ndarray, cuts: np.ndarray, least: int):
     return text, low, middle, high
 
 
-def signature_windows(docs: DataFrame, width: int, least: int) -> DataFrame:
-    """``signature, doc, middle, before, after``: the compact windows of every text.
+def packed(middle: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """A window as one number: its middle, and how far it reaches to either side, 65,535 at most."""
+    return middle << 32 | np.minimum(middle - low, 0xFFFF) << 16 | np.minimum(high - middle, 0xFFFF)
 
-    ``before`` and ``after`` count the shingles on either side of the middle.
-    """
+
+def unpacked(place: str) -> tuple[Column, Column, Column]:
+    """Middle of a window and the number of shingles before and after it."""
+    part = F.col(place)
+    return F.shiftright(part, 32), F.shiftright(part, 16).bitwiseAND(0xFFFF), part.bitwiseAND(0xFFFF)
+
+
+def signature_windows(docs: DataFrame, width: int, least: int) -> DataFrame:
+    """``signature, doc, place``: the compact windows of every text."""
     kind = docs.schema["doc"].dataType.simpleString()
 
     def run(batches):
@@ -89,13 +97,13 @@ def signature_windows(docs: DataFrame, width: int, least: int) -> DataFrame:
                 for seed in _SEEDS:
                     hashes = mix(shingles ^ seed)
                     text, low, middle, high = compact_windows(hashes, cuts, least)
+                    begin = cuts[text]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(hashes[middle].view(np.int64)), batch.column(0).take(pa.array(text + first)),
-                        pa.array((middle - cuts[text]).astype(np.int32)),
-                        pa.array((middle - low).astype(np.int32)), pa.array((high - middle).astype(np.int32)),
-                    ], names=["signature", "doc", "middle", "before", "after"])
+                        pa.array(packed(middle - begin, low - begin, high - begin)),
+                    ], names=["signature", "doc", "place"])
 
-    return docs.mapInArrow(run, f"signature bigint, doc {kind}, middle int, before int, after int")
+    return docs.mapInArrow(run, f"signature bigint, doc {kind}, place bigint")
 
 
 def shingle_chunks(docs: DataFrame, width: int) -> DataFrame:
@@ -145,7 +153,7 @@ def similar_runs(own: np.ndarray, other: np.ndarray, least: int, similarity: flo
 
 def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50,
                     shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``key, first_word, last_word, source, source_word, similarity``: one row per repeated passage.
+    """``key, source, first_word, last_word, source_word, similarity``: one row per repeated passage.
 
     ``source`` is the key of an earlier document (by key) that holds the
     passage near ``source_word``.  Words are runs of letters and digits,
@@ -157,33 +165,37 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     least = least_words - shingle_words + 1
     rows = docs.select(docs[key].alias("doc"), docs[text].alias("text")).filter("doc is not null")
     windows = materialize(signature_windows(rows, shingle_words, least), "windows")
-    place = F.struct("doc", "middle", "before", "after")
-    first = windows.groupBy("signature").agg(F.min(place).alias("source"), F.max("doc").alias("_last")).filter(
-        F.col("source.doc") < F.col("_last")).drop("_last")
-    before, after = F.least("before", "source.before"), F.least("after", "source.after")
+    first = windows.groupBy("signature").agg(
+        F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("_last")
+    ).filter(F.col("source.doc") < F.col("_last")).drop("_last")
+    (middle, before, after), (there, before_there, after_there) = unpacked("place"), unpacked("source.place")
+    before, after = F.least(before, before_there), F.least(after, after_there)
     pairs = (
         windows.join(first, "signature").filter((F.col("doc") != F.col("source.doc")) & (before + after + 1 >= least))
-        .groupBy("doc", F.col("source.doc").alias("source"), (F.col("middle") - F.col("source.middle")).alias("shift"))
-        .agg(F.min(F.col("middle") - before).alias("low"), F.max(F.col("middle") + after).alias("high"))
+        .groupBy("doc", F.col("source.doc").alias("source")).agg(
+            F.min(middle - before).alias("low"), F.max(middle + after).alias("high"),
+            F.min(there - before).alias("low_there"), F.max(there + after).alias("high_there"))
     )
-    pairs = materialize(pairs.withColumn("pair", F.xxhash64("doc", "source", "shift")), "pairs")
+    pairs = materialize(pairs.withColumn("pair", F.xxhash64("doc", "source")), "pairs")
+    discard(windows)
     # The stretches to compare, as chunks of either document.
-    low, high = F.col("low"), F.col("high")
     sides = F.array(
-        F.struct(F.lit(0).alias("side"), F.col("doc").alias("of"), low.alias("a"), high.alias("b")),
-        F.struct(F.lit(1).alias("side"), F.col("source").alias("of"), (low - F.col("shift")).alias("a"),
-                 (high - F.col("shift")).alias("b")),
+        F.struct(F.lit(0).alias("side"), F.col("doc").alias("of"), F.col("low").alias("a"), F.col("high").alias("b")),
+        F.struct(F.lit(1).alias("side"), F.col("source").alias("of"), F.col("low_there").alias("a"),
+                 F.col("high_there").alias("b")),
     )
-    asked = pairs.select("*", F.inline(sides)).withColumn(
+    asked = pairs.select("pair", "doc", "source", F.inline(sides)).withColumn(
         "chunk", F.explode(F.sequence(F.floor(F.col("a") / CHUNK).cast("int"), F.floor(F.col("b") / CHUNK).cast("int"))))
     involved = asked.select(F.col("of").alias("doc")).distinct()
     texts = rows.join(involved, "doc", "left_semi").dropDuplicates(["doc"])
     chunks = shingle_chunks(texts, shingle_words).withColumnRenamed("doc", "of")
     parts = asked.join(chunks, ["of", "chunk"]).select(
-        "pair", "side", "chunk", "doc", "source", "shift", "a", "b", "shingles"
+        "pair", "side", "chunk", "doc", "source", "a", "b", "shingles"
     ).repartition("pair").sortWithinPartitions("pair", "side", "chunk")
     kind = rows.schema["doc"].dataType.simpleString()
 
+    names = ["doc", "source", "first_word", "last_word", "source_word", "similarity"]
+
     def verify(batches):
         for table in whole_groups(batches, "pair"):
             pair, side, chunk, a, b = (table.column(x).to_numpy() for x in ("pair", "side", "chunk", "a", "b"))
@@ -200,16 +212,16 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                     values[starts[z] : ends[stop - 1]][a[z] - chunk[z] * CHUNK : b[z] + 1 - chunk[z] * CHUNK]
                     for z, stop in ((x, stops[i]), (y, stops[i + 1]))
                 )
-                found += [(x, a[x] + p, a[x] + q + shingle_words - 1, s) for p, q, s in similar_runs(own, other, least, similarity)]
+                for p, q, share in similar_runs(own, other, least, similarity):
+                    there = a[y] + int(np.argmax(other == own[p]))
+                    found.append((x, a[x] + p, a[x] + q + shingle_words - 1, there, share))
             if found:
-                row, first_word, last_word, share = zip(*found)
-                at = table.take(pa.array(row))
-                words = np.array(first_word, np.int64)
-                yield pa.RecordBatch.from_arrays([
-                    at.column("doc").combine_chunks(), pa.array(words), pa.array(np.array(last_word, np.int64)),
-                    at.column("source").combine_chunks(), pa.array(words - at.column("shift").to_numpy()), pa.array(share),
-                ], names=["doc", "first_word", "last_word", "source", "source_word", "similarity"])
+                row, *places, share = map(np.array, zip(*found))
+                at = table.select(["doc", "source"]).take(pa.array(row)).combine_chunks().to_batches()[0]
+                yield pa.RecordBatch.from_arrays(
+                    [at.column(0), at.column(1), *(pa.array(x.astype(np.int64)) for x in places), pa.array(share)],
+                    names=names)
 
-    found = parts.mapInArrow(verify, f"doc {kind}, first_word bigint, last_word bigint, source {kind}, "
+    found = parts.mapInArrow(verify, f"doc {kind}, source {kind}, first_word bigint, last_word bigint, "
                                      "source_word bigint, similarity double")
     return found.withColumnRenamed("doc", key)
