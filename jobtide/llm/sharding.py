@@ -81,9 +81,9 @@ def share_before(rows: DataFrame, column: str, name: str) -> DataFrame:
 
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text",
                   dimensions: tuple[str, str] = ("source", "lang")) -> DataFrame:
-    """``key, size, text_crc32, curve, shard, slot`` for every row of ``docs``.
+    """``key, size, text_crc32, digest, curve, shard, slot`` for every row of ``docs``.
 
-    ``size`` is the text's bytes plus 1; a null text counts like an empty one.
+    ``digest`` is a hash of the text and ``size`` its bytes plus 1; a null text counts like an empty one.
     ``slot`` numbers a shard's rows from 0 along the curve.  Null metadata
     sorts before all other values; repeated rows take neighbouring slots; an
     empty table gives no rows.
@@ -119,12 +119,13 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     whole = F.col("bytes") * (100 * shards) <= total
     at = F.col("bytes_before") + F.when(whole, 0).otherwise(F.col("nth") * F.col("size"))
     placed = materialize(placed.select(
-        "key", "size", "text_crc32", "curve", F.floor(at * shards / total).cast("int").alias("shard"),
+        "key", "size", "text_crc32", "digest", "curve", F.floor(at * shards / total).cast("int").alias("shard"),
         (F.col("rows_before") + F.col("nth")).alias("rank"),
     ), "shards")
     first = placed.groupBy("shard").agg(F.min("rank").alias("_first"))
     return placed.join(F.broadcast(first), "shard").select(
-        F.col("key").alias(key), "size", "text_crc32", "curve", "shard", (F.col("rank") - F.col("_first")).alias("slot")
+        F.col("key").alias(key), "size", "text_crc32", "digest", "curve", "shard",
+        (F.col("rank") - F.col("_first")).alias("slot"),
     )
 
 
@@ -134,14 +135,16 @@ def sharded(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text
     Rows that share a key and a text get the places of their copies in any
     order.  A column of ``docs`` named like a new one is replaced.
     """
-    copy = Window.partitionBy("_key", "_crc").orderBy(F.lit(0))
+    # One hash stands for key and text: the numbering and the join share one
+    # shuffle of the texts by it.
+    copy = Window.partitionBy("_row").orderBy(F.lit(0))
     places = assign_shards(docs, shards, key, text, **options).select(
-        F.col(key).alias("_key"), F.col("text_crc32").alias("_crc"), "shard", "slot"
+        F.xxhash64(F.col(key), F.col("digest")).alias("_row"), "shard", "slot"
     ).withColumn("_copy", F.row_number().over(copy))
     rows = docs.select(
         F.struct(*[docs[name] for name in docs.columns if name not in ("shard", "slot")]).alias("row"),
-        docs[key].alias("_key"), F.crc32(F.coalesce(docs[text], F.lit(""))).alias("_crc"),
+        F.xxhash64(docs[key], F.xxhash64(F.coalesce(docs[text], F.lit("")))).alias("_row"),
     ).withColumn("_copy", F.row_number().over(copy))
-    same = [rows[name].eqNullSafe(places[name]) for name in ("_key", "_crc", "_copy")]
+    same = (rows["_row"] == places["_row"]) & (rows["_copy"] - places["_copy"] == 0)
     return rows.join(places, same).select("row.*", "shard", "slot").repartitionByRange(
         "shard", "slot").sortWithinPartitions("shard", "slot")
