@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from html.entities import html5
 
 # Elements that never have content or an end tag in HTML.
 VOID_TAGS = frozenset(
@@ -34,18 +35,36 @@ VOID_TAGS = frozenset(
 RAW_TEXT_TAGS = frozenset(("script", "style"))
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:--\s*>|\Z)"                                        # comment
-    r"|</\s*([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*>"                   # end tag
-    r"""|<([a-zA-Z][^\t\n\r\f />\x00]*)((?:[^>"']|"[^"]*"|'[^']*')*)>"""  # start tag
-    r"|<![^>]*>|<\?[^>]*>",                                        # declaration, instruction
+    r"<!--.*?(?:--!?\s*>|\Z)"                                      # comment
+    r"|</\s*([a-zA-Z][^\t\n\r\f />\x00]*)[^>]*(?:>|\Z)"           # end tag
+    r"|<([a-zA-Z][^\t\n\r\f />\x00]*)"                            # start tag: name,
+    r"""((?>[\s/]+|=?[^\s/>=]+(?>\s*=\s*(?>"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)?)?|=)*+)(?:>|\Z)"""  # attributes
+    r"|<![^>]*(?:>|\Z)|<\?[^>]*(?:>|\Z)",                         # declaration, instruction
     re.S,
 )
 _ATTR = re.compile(
     r"""((?<=['"\s/])[^\s/>][^\s/=>]*)(\s*=+\s*('[^']*'|"[^"]*"|(?!['"])[^>\s]*))?(?:\s|/(?!>))*"""
 )
+_REFERENCE = re.compile(r"&(?:#[0-9a-zA-Z]+;?|([a-zA-Z][a-zA-Z0-9]*)([;=]?))")
+_UNQUOTED_END = re.compile(r"""=\s*[^\s"'][^\s"']*\Z""")
 _RAW_END = {tag: re.compile(r"</\s*%s\s*>" % tag, re.I) for tag in RAW_TEXT_TAGS}
 
 
+def attribute_text(value: str) -> str:
+    """An attribute's value with its character references decoded.
+
+    A name without a semicolon counts only if no letter, digit or ``=``
+    follows, so that the query string ``?a=1&copy=2`` stays as it is.
+    """
+    def decoded(m):
+        name, end = m.groups()
+        if name is None:
+            return unescape(m.group())
+        return m.group() if end == "=" else html5.get(name + end, m.group())
+
+    return _REFERENCE.sub(decoded, value) if "&" in value else value
+
+
 def parse_attrs(body: str) -> dict:
     """Attributes of a start tag body; the first of a repeated name wins."""
     attrs: dict = {}
@@ -63,7 +82,7 @@ def parse_attrs(body: str) -> dict:
         elif len(value) > 1 and value[0] in "'\"" and value[0] == value[-1]:
             value = value[1:-1]
         if name not in attrs:
-            attrs[name] = unescape(value)
+            attrs[name] = attribute_text(value)
         k = m.end()
     return attrs
 
@@ -111,7 +130,7 @@ class ElementIndex:
                 self.text_from.append(len(self.texts))
                 self.text_to.append(-1)
                 self.last_desc.append(idx)
-                if tag in VOID_TAGS or body.endswith("/"):
+                if tag in VOID_TAGS or (body.endswith("/") and not _UNQUOTED_END.search(body)):
                     self._finish(idx)
                 elif tag in RAW_TEXT_TAGS:
                     close = _RAW_END[tag].search(html, pos)

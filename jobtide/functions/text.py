@@ -35,7 +35,7 @@ def unit_id(country: Column, category: Column, keyword: Column) -> Column:
 
 def posting_key(job_url: Column) -> Column:
     """Posting identity of a URL: everything from the first '?' or '#' removed."""
-    return F.regexp_replace(job_url, r"[?#].*$", "")
+    return F.regexp_extract(job_url, r"^[^?#]*", 0)
 
 
 def split_spec(spec: Column) -> Column:

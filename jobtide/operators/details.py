@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.operators.merge import single_object
 from jobtide.functions.salary import parse_salary
 from jobtide.operators.dedup import keep_first
 from jobtide.operators.extract import DetailSelectors, extract_details
@@ -68,11 +69,7 @@ def jsonld_postings(chosen: DataFrame) -> DataFrame:
     only when it is a JSON string.
     """
     bodies = chosen.select("job_url", F.posexplode("ld_json").alias("_pos", "_body"))
-    v = F.try_parse_json(F.col("_body"))
-    parsed = bodies.withColumn("_v", v).filter(
-        F.col("_v").isNotNull()
-        & (F.schema_of_variant(F.col("_v")).startswith("OBJECT"))
-    )
+    parsed = bodies.withColumn("_v", single_object(F.col("_body"))).filter(F.col("_v").isNotNull())
 
     def string_at(path: str):
         item = F.try_variant_get(F.col("_v"), path, "variant")

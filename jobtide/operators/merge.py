@@ -9,7 +9,7 @@ file ``jobs.jsonl`` ranks first, the shard files follow by name, and per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide import schemas
@@ -20,9 +20,22 @@ CANONICAL_FILE = "jobs.jsonl"
 SORT_COLUMNS = ["country", "category", "keyword", "job_title", "job_url"]
 
 
-def is_json_object(line: F.Column) -> F.Column:
-    v = F.try_parse_json(line)
-    return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+def single_object(text: Column) -> Column:
+    """The JSON object that makes up the whole of ``text`` as a variant, else null.
+
+    The parser stops after the first value it has read.  Reading the text as
+    the first element of a list that ends with the text's own digest tells
+    whether anything else follows the object.
+    """
+    digest = F.sha2(text, 256)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    value = F.try_variant_get(both, "$[0]", "variant")
+    whole = F.try_variant_get(both, "$[1]", "string") == digest
+    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)
+
+
+def is_json_object(line: Column) -> Column:
+    return single_object(line).isNotNull()
 
 
 def file_health(lines: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A listing line that repeats a key is still one JSON object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -114,3 +116,12 @@ def discard(written) -> None:
     """Delete the files of a table that ``materialize`` wrote and that nothing reads any more."""
     path = written.sparkSession._jvm.org.apache.hadoop.fs.Path(written._scratch_path)
     path.getFileSystem(written.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to folder ``path``; storage errors are raised, not taken for "no"."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(folder) and any(
+        not status.getPath().getName().startswith(("_", ".")) for status in files.listStatus(folder)
+    )

@@ -39,6 +39,7 @@ from jobtide.operators import chain, cursors, details, pages
 from jobtide.operators.dedup import first_per_unit_url, keep_first
 from jobtide.operators.extract import required_present
 from jobtide.operators.ingest import INGEST_COLUMNS, ListingPipeline
+from jobtide.session import has_data
 
 UNIT = pages.UNIT
 BUCKETS = 64
@@ -179,10 +180,9 @@ class CaptureStreamJob:
         )
 
     def _earlier(self, name: str, batch_id: int, touched) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.path(name))
-        except Exception:
+        if not has_data(self.spark, self.path(name)):
             return None
+        df = self.spark.read.parquet(self.path(name))
         return df.filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
 
     def _ingest(self, batch_id, chosen, req, batch_units, touched):

@@ -20,6 +20,7 @@ from jobtide import schemas
 from jobtide.operators import details
 from jobtide.operators.dedup import keep_first
 from jobtide.streaming.captures import write_partitions
+from jobtide.session import has_data
 
 BUCKETS = 64
 LISTING_COLUMNS = ["capture_id", "card_pos", "job_url", "description", "salary"]
@@ -84,10 +85,9 @@ class LateDetailUpdate:
 
     def result(self) -> DataFrame:
         base = self.spark.read.parquet(self.path("listings"))
-        try:
-            ups = self.spark.read.parquet(self.path("updates"))
-        except Exception:
+        if not has_data(self.spark, self.path("updates")):
             return base.select(*LISTING_COLUMNS, F.lit(False).alias("updated"))
+        ups = self.spark.read.parquet(self.path("updates"))
         latest = keep_first(ups, ["capture_id", "card_pos"], [F.col("batch_id").desc()]).select(
             "capture_id", "card_pos",
             F.col("description").alias("_desc"), F.col("salary").alias("_salary"), F.lit(True).alias("_u"),

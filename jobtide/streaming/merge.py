@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from jobtide import schemas
 from jobtide.operators import merge as mg
 from jobtide.operators.dedup import keep_first
+from jobtide.session import has_data
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
@@ -34,10 +35,8 @@ class IncrementalMerge:
         self.root = state_dir.rstrip("/")
 
     def _published(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/rows")
-        except Exception:
-            return None
+        path = f"{self.root}/rows"
+        return self.spark.read.parquet(path) if has_data(self.spark, path) else None
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(*LINE_COLUMNS).dropDuplicates(["file_name", "line_no"]).checkpoint()

@@ -121,3 +121,11 @@ def test_read_lines_then_merge(spark, tmp_path):
                    ("shards/jobs.a.jsonl", 2), ("shards/jobs.b.jsonl", 1), ("shards/jobs.b.jsonl", 2)]
     merged = {r.job_url: r.job_title for r in mg.merge(lines).collect()}
     assert merged == {"u1": "canon", "u2": "c2", "u3": "a3"}
+
+
+def test_only_single_objects_count(spark):
+    lines = {'{"a":1}': True, ' {"a":{"b":[1]}} ': True, '{"a":1,"a":2}': True, '{"a":1} xyz': False,
+             '{"a":1}{"b":2}': False, '{"a":1},': False, '{"a":1},{"b":2}': False, "[1]": False, "": False, '{"a"': False}
+    rows = spark.createDataFrame([(line,) for line in lines], "line string")
+    got = {r.line: r.ok for r in rows.select("line", mg.is_json_object(F.col("line")).alias("ok")).collect()}
+    assert got == lines

@@ -1,6 +1,8 @@
 """Card and detail extraction on markup written for the test."""
 
-from jobtide.functions.markup import ElementIndex
+import time
+
+from jobtide.functions.markup import ElementIndex, parse_attrs
 from jobtide.operators.extract import cards_of_page, details_of_page
 
 # Invented search-result markup: multi-line and shuffled class lists, single
@@ -117,3 +119,27 @@ def test_same_fields_as_the_stdlib_tokenizer():
         finally:
             extract.ElementIndex = saved
         assert fast == slow
+
+
+def tags_with_text(html):
+    index = ElementIndex(html)
+    return [(tag, parse_attrs(body), "".join(index.texts[a:b]))
+            for tag, body, a, b in zip(index.tags, index.bodies, index.text_from, index.text_to)]
+
+
+def test_awkward_but_valid_markup():
+    """Invented fragments with the elements a browser finds in them."""
+    assert tags_with_text("<div class='c' data-t=/a/><b>x</b></div>") == [
+        ("div", {"class": "c", "data-t": "/a/"}, "x"), ("b", {}, "x")]
+    assert tags_with_text("<p title=it's>one</p><p title=it's>two</p>") == [
+        ("p", {"title": "it's"}, "one"), ("p", {"title": "it's"}, "two")]
+    assert tags_with_text("<!-- a --!><i>x</i>") == [("i", {}, "x")]
+    link = tags_with_text('<a href="?x=1&currentJobId=5&amp;y=2&copy">l</a>')[0][1]["href"]
+    assert link == "?x=1&currentJobId=5&y=2©"
+
+
+def test_unclosed_tags_take_linear_time():
+    began = time.process_time()
+    for part in ("<a ", "</a ", "<!a ", "<a b='"):
+        ElementIndex(part * (1_000_000 // len(part)))
+    assert time.process_time() - began < 10

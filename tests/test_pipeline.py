@@ -20,10 +20,8 @@ from helpers import data_root
 UNIT = ["country", "category", "keyword"]
 
 
-def shard_of(device_id):
-    if device_id is None:
-        return "local"
-    return "".join(c if c.isalnum() or c in "-_" else "_" for c in device_id)
+# The shard that each worker name of the tables writes to.
+SHARDS = {"Lab PC #0": "Lab_PC__0", "Lab_PC__0": "Lab_PC__0", "dev1": "dev1", "nœud-0": "nœud-0"}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -97,7 +95,7 @@ def cursor_roots(folder):
     ev = pd.read_parquet(os.path.join(folder, "cursor_events.parquet")).sort_values("event_id")
     state = {}
     for e in ev.itertuples():
-        shard = shard_of(e.device_id)
+        shard = SHARDS[e.device_id]
         if e.kind == "set" and e.unit_id is not None:
             state[(shard, e.unit_id)] = (e.next_start, e.event_id)
         elif e.kind == "reset" and e.unit_id is not None:
@@ -131,8 +129,8 @@ def test_ingest(spark, folder, captures):
     finals = {k: v[2] for k, v in chains.items()}
     for r in got.itertuples():
         assert r.next_start == finals[(r.country, r.category, r.keyword)]
-        assert r.shard == shard_of(first.set_index(UNIT + ["job_url"]).loc[
-            (r.country, r.category, r.keyword, r.job_url)].device_id)
+        assert r.shard == SHARDS[first.set_index(UNIT + ["job_url"]).loc[
+            (r.country, r.category, r.keyword, r.job_url)].device_id]
 
 
 def test_enrich_adds_no_rows_and_prefers_details(spark, folder):
