@@ -214,8 +214,7 @@ def taxonomy_names(taxonomy: DataFrame) -> DataFrame:
 def match_titles(titles: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Titles matched to jobs by name or alias; a name match hides an alias match."""
     names = taxonomy_names(taxonomy)
-    units.check_dimension(names, "taxonomy names")
-    hits = titles.withColumn("norm", normal_form(F.col("job_title"))).join(F.broadcast(names), "norm")
+    hits = titles.withColumn("norm", normal_form(F.col("job_title"))).join(names, "norm")
     return hits.groupBy("job_title", "category", "keyword").agg(
         F.min(F.when(F.col("via") == "name", 0).otherwise(1)).alias("_p")
     ).select("job_title", "category", "keyword",
