@@ -58,20 +58,3 @@ def cursor_state(events: DataFrame) -> DataFrame:
         )
         .select("shard", "unit_id", "next_start", "last_event_id")
     )
-
-
-def reset_events(events: DataFrame, shard: str, unit_id: str | None, event_id: int,
-                 written_at) -> DataFrame:
-    """A one-row log entry that resets ``unit_id`` (or the whole shard)."""
-    spark = events.sparkSession
-    return spark.createDataFrame(
-        [(event_id, shard, unit_id, "reset", None, written_at)], events.schema
-    )
-
-
-def apply_reset(state: DataFrame, shard: str, unit_id: str | None = None) -> DataFrame:
-    """Cursor state after forgetting one unit of a shard, or the whole shard."""
-    hit = F.col("shard") == F.lit(shard)
-    if unit_id is not None:
-        hit = hit & (F.col("unit_id") == F.lit(unit_id))
-    return state.filter(~hit)

@@ -2,7 +2,7 @@
 
 ``ListingPipeline`` holds the intermediate tables of one capture folder so
 that several results (listings, chains, cursors, counts) share one
-extraction.  The card table is checkpointed once: page bodies are parsed a
+extraction.  The card table is written once: page bodies are parsed a
 single time however many results read the cards.
 """
 
@@ -17,6 +17,7 @@ from jobtide.functions.text import shard_name, unit_id
 from jobtide.operators import chain, cursors, details, pages
 from jobtide.operators.dedup import first_per_unit_url
 from jobtide.operators.extract import CardSelectors, DetailSelectors, required_present
+from jobtide.session import materialize
 
 UNIT = pages.UNIT
 
@@ -36,20 +37,18 @@ class ListingPipeline:
         cursor_events: DataFrame | None = None,
         card_selectors: CardSelectors = CardSelectors(),
         detail_selectors: DetailSelectors = DetailSelectors(),
-        fold_limit: int = chain.DEFAULT_FOLD_LIMIT,
     ):
         self.search_captures = search_captures
         self.detail_captures = detail_captures
         self.cursor_events = cursor_events
         self.card_selectors = card_selectors
         self.detail_selectors = detail_selectors
-        self.fold_limit = fold_limit
 
     # -- search pages --------------------------------------------------------
     @cached_property
     def chosen_cards(self) -> DataFrame:
         """Cards (and empty-page markers) of the chosen capture per request."""
-        return pages.chosen_page_cards(self.search_captures, self.card_selectors).checkpoint()
+        return materialize(pages.chosen_page_cards(self.search_captures, self.card_selectors), "cards")
 
     @cached_property
     def cards(self) -> DataFrame:
@@ -68,17 +67,22 @@ class ListingPipeline:
     def nodes(self) -> DataFrame:
         return pages.page_valid_counts(self.chosen_cards)
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Every request with a capture row, usable or not."""
+        return self.search_captures.select(*pages.REQUEST).distinct()
+
     @cached_property
     def request_status(self) -> DataFrame:
-        return pages.request_status(self.search_captures)
+        return pages.request_status(self.requests, self.nodes)
 
     @cached_property
     def units(self) -> DataFrame:
-        return self.search_captures.select(*UNIT).distinct()
+        return self.requests.select(*UNIT).distinct()
 
     # -- chains --------------------------------------------------------------
     def chain(self, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
-        members = chain.chain_members(self.nodes, roots, self.fold_limit)
+        members = chain.chain_members(self.nodes, roots)
         summary = chain.chain_summary(members, roots, self.request_status)
         return members, summary
 
@@ -102,7 +106,7 @@ class ListingPipeline:
     # -- details -------------------------------------------------------------
     @cached_property
     def chosen_details(self) -> DataFrame:
-        return details.chosen_details(self.detail_captures, self.detail_selectors).checkpoint()
+        return materialize(details.chosen_details(self.detail_captures, self.detail_selectors), "details")
 
     @cached_property
     def detail(self) -> DataFrame:
@@ -112,7 +116,10 @@ class ListingPipeline:
     def ingest(self) -> DataFrame:
         """Per unit, the first listing per URL over the chain from the unit's
         cursor, enriched from detail pages, with the unit's new cursor."""
-        members, summary = self.chain(self.cursor_roots)
+        return self.chain_listings(*self.chain(self.cursor_roots))
+
+    def chain_listings(self, members: DataFrame, summary: DataFrame) -> DataFrame:
+        """``ingest`` for chains already followed."""
         on_chain = self.listings.join(members.select(*UNIT, "start"), UNIT + ["start"], "left_semi")
         survivors = first_per_unit_url(on_chain)
         enriched = details.enrich(survivors, self.detail) if self.detail_captures is not None else survivors

@@ -26,15 +26,45 @@ def is_usable(status: str = "status", html: str = "html") -> Column:
     return (F.col(status) == 200) & body.isNotNull() & (body != F.lit(""))
 
 
-def earliest_usable(captures: DataFrame, key=REQUEST) -> DataFrame:
-    """One row per request with a usable capture: the earliest one, whole."""
-    order = Window.partitionBy(*key).orderBy("fetched_at", "capture_id")
-    return (
-        captures.filter(is_usable())
-        .withColumn("_rn", F.row_number().over(order))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
+def earliest_usable(captures: DataFrame) -> DataFrame:
+    """One row per request with a usable capture: the earliest one, whole.
+
+    ``captures`` is a Parquet scan.  The superseded rows are found on narrow
+    columns and taken out by their place in the files, so the page bodies of
+    the rows that stay are not sorted by request.
+    """
+    usable = captures.filter(is_usable()).select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    order = Window.partitionBy(*REQUEST).orderBy("fetched_at", "capture_id", "_file", "_row")
+    later = (
+        usable.select(*REQUEST, "fetched_at", "capture_id", "_file", "_row", F.row_number().over(order).alias("_rn"))
+        .filter(F.col("_rn") > 1)
+        .select("_file", "_row")
+    )
+    return usable.join(later, ["_file", "_row"], "left_anti").drop("_file", "_row")
+
+
+def quarantined(captures: DataFrame) -> DataFrame:
+    """``capture_id, reason`` of every unusable capture row: repeat, failed, empty or superseded."""
+    body = F.col("html")
+    caps = captures.select(
+        "capture_id", *REQUEST, "status", "fetched_at",
+        is_usable().alias("_usable"), (body.isNull() | (body == "")).alias("_empty"),
+    )
+    # Delivered copies share capture_id; the first copy is judged normally.
+    copy_no = F.row_number().over(Window.partitionBy("capture_id").orderBy(F.lit(0)))
+    first_usable = F.min(F.when(F.col("_usable"), F.struct("fetched_at", "capture_id"))).over(
+        Window.partitionBy(*REQUEST)
     )
+    judged = caps.select("*", copy_no.alias("_copy"), first_usable.alias("_first"))
+    reason = (
+        F.when(F.col("_copy") > 1, "repeat")
+        .when(F.col("status") != 200, "failed")
+        .when(F.col("_empty"), "empty")
+        .when(F.struct("fetched_at", "capture_id") != F.col("_first"), "superseded")
+    )
+    return judged.select("capture_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def page_cards(captures: DataFrame, selectors: CardSelectors = CardSelectors()) -> DataFrame:
@@ -107,9 +137,12 @@ def page_valid_counts(chosen_cards: DataFrame) -> DataFrame:
     )
 
 
-def request_status(captures: DataFrame) -> DataFrame:
-    """Per request with any capture row: whether any of its captures is usable."""
-    return captures.groupBy(*REQUEST).agg(F.max(is_usable()).alias("has_usable"))
+def request_status(requests: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per request with any capture row: whether it has a chosen, so usable, page."""
+    chosen = nodes.select(*REQUEST, F.lit(True).alias("_chosen"))
+    return requests.join(chosen, REQUEST, "left").select(
+        *REQUEST, F.coalesce("_chosen", F.lit(False)).alias("has_usable")
+    )
 
 
 def with_shard(df: DataFrame, device_col: str = "device_id") -> DataFrame:

@@ -261,8 +261,8 @@ def pay_period(text: F.Column) -> F.Column:
     """'hour', 'month' or 'year' as the salary text states it (default year)."""
     low = F.lower(text)
     return (
-        F.when(low.rlike(r"/\s*(hr|hour)\b|per\s+hour|hourly"), "hour")
-        .when(low.rlike(r"/\s*(mo|month)\b|per\s+month|monthly"), "month")
+        F.when(low.rlike(r"(/|\bper|\ban?)\s*(hr|hour)\b|\bhourly\b"), "hour")
+        .when(low.rlike(r"(/|\bper|\ban?)\s*(mo|month)\b|\bmonthly\b"), "month")
         .otherwise("year")
     )
 
@@ -270,11 +270,13 @@ def pay_period(text: F.Column) -> F.Column:
 def amount_value(part: F.Column) -> F.Column:
     """The amount of one side of a range as a number: digits with ',' or '.'
     grouping, an optional decimal part and an optional K suffix."""
-    run = F.regexp_extract(part, r"([0-9][0-9.,]*)\s*([kK])?", 1)
+    run = F.regexp_extract(part, r"[0-9]([0-9.,]*[0-9])?", 0)
     suffix = F.regexp_extract(part, r"[0-9][0-9.,]*\s*([kK])", 1)
-    # A dot followed by exactly three digits (and nothing else) groups thousands.
+    # Dots before groups of exactly three digits group thousands; a last comma
+    # before one or two digits is a decimal comma.
     grouped_dot = run.rlike(r"^[0-9]{1,3}(\.[0-9]{3})+$")
-    cleaned = F.when(grouped_dot, F.regexp_replace(run, r"\.", "")).otherwise(F.regexp_replace(run, ",", ""))
+    decimal_comma = run.rlike(r"^[0-9.]+,[0-9]{1,2}$")
+    cleaned = F.when(grouped_dot | decimal_comma, F.translate(run, ",.", ".")).otherwise(F.translate(run, ",", ""))
     value = cleaned.try_cast("double")
     return F.when(suffix != "", value * 1000).otherwise(value)
 

@@ -54,10 +54,10 @@ def detail_fetch_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     cat = Catalog(spark, data_dir)
     listings = pages.provenance_listings(cat.search_captures)
     urls = first_per_unit_url(listings).select("job_url").distinct()
-    caps = cat.detail_captures.select("capture_id", "job_url", "status", "html").dropDuplicates(["capture_id"])
-    per_url = caps.groupBy("job_url").agg(
-        F.max(pages.is_usable()).alias("_ok"),
-        F.count_if(~pages.is_usable()).alias("attempts"),
+    caps = cat.detail_captures.select("capture_id", "job_url", pages.is_usable().alias("_usable"))
+    per_url = caps.dropDuplicates(["capture_id"]).groupBy("job_url").agg(
+        F.max("_usable").alias("_ok"),
+        F.count_if(~F.col("_usable")).alias("attempts"),
     )
     return (
         urls.join(per_url, "job_url", "left")

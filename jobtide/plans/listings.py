@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from jobtide.functions.salary import parse_salary
 from jobtide.functions.text import posting_key, unit_id as unit_id_of
 from jobtide.operators import pages
-from jobtide.operators.dedup import first_per_unit_url, keep_first
+from jobtide.operators.dedup import first_per_unit_url
 from jobtide.operators.extract import drop_reason, required_present
 from jobtide.operators.ingest import ListingPipeline
 from jobtide.sources.tables import Catalog
@@ -70,26 +70,7 @@ def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unusable capture row with why: repeat, failed, empty or superseded."""
-    caps = Catalog(spark, data_dir).search_captures.select(
-        "capture_id", *pages.REQUEST, "status", "html", "fetched_at"
-    )
-    # Delivered copies share capture_id; the first copy is judged normally.
-    copy_no = F.row_number().over(Window.partitionBy("capture_id").orderBy(F.lit(0)))
-    first_usable = F.min(
-        F.when(pages.is_usable(), F.struct("fetched_at", "capture_id"))
-    ).over(Window.partitionBy(*pages.REQUEST))
-    judged = caps.select(
-        "capture_id", "status", "html", "fetched_at",
-        copy_no.alias("_copy"),
-        first_usable.alias("_first"),
-    )
-    reason = (
-        F.when(F.col("_copy") > 1, "repeat")
-        .when(F.col("status") != 200, "failed")
-        .when(F.col("html").isNull() | (F.col("html") == ""), "empty")
-        .when(F.struct("fetched_at", "capture_id") != F.col("_first"), "superseded")
-    )
-    return judged.select("capture_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return pages.quarantined(Catalog(spark, data_dir).search_captures)
 
 
 def dedup_within_unit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +85,16 @@ def dedup_within_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_survivors(listings: DataFrame) -> DataFrame:
     """First listing per posting key by fetch time, capture and position, with
     how many raw URLs and units carry the key."""
-    keyed = listings.withColumn("posting_key", posting_key(F.col("job_url")))
-    first = keep_first(keyed, ["posting_key"], ["fetched_at", "capture_id", "card_pos"])
-    stats = keyed.groupBy("posting_key").agg(
-        F.count_distinct("job_url").alias("n_urls"),
-        F.count_distinct(*UNIT).alias("n_units"),
+    first = F.min_by(F.struct(*listings.columns), F.struct("fetched_at", "capture_id", "card_pos"))
+    return (
+        listings.groupBy(posting_key(F.col("job_url")).alias("posting_key"))
+        .agg(
+            first.alias("_first"),
+            F.count_distinct("job_url").alias("n_urls"),
+            F.count_distinct(*UNIT).alias("n_units"),
+        )
+        .select("posting_key", "_first.*", "n_urls", "n_units")
     )
-    return first.join(stats, "posting_key")
 
 
 def posting_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,13 +151,6 @@ def unit_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return units.select(*UNIT, unit_id_of(*[F.col(c) for c in UNIT]).alias("unit_id"))
 
 
-def entry_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct postings of the captured pages and what they pay, in canonical order."""
-    listings = pages.provenance_listings(Catalog(spark, data_dir).search_captures)
-    first = keep_first(listings, ["job_url"], ["fetched_at", "capture_id", "card_pos"])
-    return first.select(*UNIT, "job_title", "company_name", "job_url", "salary")
-
-
 def page_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured unit's contiguous run of pages from offset 0."""
     p = pipeline(spark, data_dir)

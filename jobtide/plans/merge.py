@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.operators import merge as mg
-from jobtide.operators.ranking import global_rank
 from jobtide.session import scratch_path
 from jobtide.sources import files
 from jobtide.sources.tables import Catalog
@@ -60,6 +58,4 @@ def canonical_write(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or scratch_path(spark, "canonical")
     merged = mg.merge(_lines(spark, data_dir))
     files.publish_version(spark, merged, root)
-    back = files.read_published(spark, root)
-    order = [F.col("_file")] + [F.col(c).asc_nulls_first() for c in mg.SORT_COLUMNS]
-    return global_rank(back, order, "rank").select("rank", "job_url", "job_title", "salary")
+    return files.read_published(spark, root).select("rank", "job_url", "job_title", "salary")

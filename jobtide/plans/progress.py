@@ -11,7 +11,7 @@ from jobtide import schemas
 from jobtide.functions.text import shard_name, unit_id
 from jobtide.operators import cursors
 from jobtide.operators.ingest import ListingPipeline
-from jobtide.operators.pages import UNIT, earliest_usable
+from jobtide.operators.pages import UNIT, is_usable
 from jobtide.session import scratch_path
 from jobtide.sources.tables import Catalog
 
@@ -69,8 +69,9 @@ def cursor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A unit's cursor is the one its earliest usable capture's shard saved."""
     cat = Catalog(spark, data_dir)
-    usable = earliest_usable(cat.search_captures.drop("html"))
-    first_cap = usable.groupBy(*UNIT).agg(
+    captures = cat.search_captures.filter(is_usable()).select(*UNIT, "start", "device_id", "fetched_at", "capture_id")
+    usable = captures.select(*UNIT, "start").distinct()
+    first_cap = captures.groupBy(*UNIT).agg(
         F.min_by("device_id", F.struct("fetched_at", "capture_id")).alias("_dev")
     )
     state = cursors.cursor_state(cat.cursor_events)
@@ -81,7 +82,7 @@ def cursor_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = units.join(state, ["shard", "unit_id"], "left").select(
         *UNIT, F.coalesce("next_start", F.lit(0)).cast("bigint").alias("cursor")
     )
-    return usable.select(*UNIT, "start").join(cur, UNIT).filter(F.col("start") >= F.col("cursor")).select(
+    return usable.join(cur, UNIT).filter(F.col("start") >= F.col("cursor")).select(
         *UNIT, "start", "cursor"
     )
 

@@ -83,11 +83,10 @@ def description_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
     """Pairs of job URLs whose detail descriptions are nearly the same."""
     chosen = details.chosen_details(Catalog(spark, data_dir).detail_captures)
     docs = chosen.filter(F.col("description").isNotNull()).select("job_url", "description")
-    sets = shingle_sets(docs).checkpoint()
-    return near_duplicate_pairs(sets)
+    return near_duplicate_pairs(materialize(shingle_sets(docs), "shingles"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node id reachable from each node.
 
     Label contraction: every round maps the edges onto the current labels,
@@ -102,7 +101,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
     links = materialize(und.filter(F.col("src") != F.col("dst")).distinct(), "cc-links")
-    for _ in range(max_rounds):
+    while True:
         of_src = labels.select(F.col("node").alias("src"), F.col("label").alias("a"))
         of_dst = labels.select(F.col("node").alias("dst"), F.col("label").alias("b"))
         links = materialize(
@@ -138,8 +137,6 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
             ),
             "cc-labels",
         )
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels.withColumnRenamed("label", "component")
 
 
@@ -220,19 +217,20 @@ def title_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_categories(model, unmatched)
 
 
-def implied_categories(spark: SparkSession, data_dir: str, titles: DataFrame, max_words: int = 6) -> DataFrame:
+def implied_categories(spark: SparkSession, data_dir: str, titles: DataFrame) -> DataFrame:
     """``job_title, category`` for titles that contain, as whole words, the
     names or aliases of jobs of exactly one category.
 
-    Runs of up to ``max_words`` title words are joined by equality with the
+    Runs of title words, as long as the longest name, are joined by equality with the
     normal forms of names and aliases; no title is compared with every name.
     """
     names = taxonomy_names(Catalog(spark, data_dir).job_taxonomy).select("norm", "category").distinct()
+    longest = names.agg(F.coalesce(F.max(F.size(F.split("norm", " "))), F.lit(1))).first()[0]
     words = F.split(normal_form(F.col("job_title")), " ")
     runs = titles.select("job_title", words.alias("_w")).select(
         "job_title",
         F.explode(F.flatten(F.transform(
-            F.sequence(F.lit(1), F.lit(max_words)),
+            F.sequence(F.lit(1), F.lit(longest)),
             lambda k: F.transform(
                 F.when(F.size("_w") >= k, F.sequence(F.lit(0), F.size("_w") - k))
                 .otherwise(F.array().cast("array<int>")),

@@ -1,29 +1,31 @@
 """Incremental processing of a stream of search captures.
 
 Captures arrive as files in a landing folder and are read with Structured
-Streaming (``readStream``); every micro-batch goes through ``foreachBatch``
-into :class:`CaptureStreamJob`, which keeps its tables under the stream's
+Streaming (``readStream``).  ``run_new_keys`` is a streaming query of its
+own: Spark's deduplication state remembers every unit and URL it has let
+through.  Listings and pay statistics depend on a unit's whole chain of
+pages; for them every micro-batch goes through ``foreachBatch`` into
+:class:`CaptureStreamJob`, which keeps its tables under the stream's
 checkpoint folder:
 
 ``cards``     cards (and empty-page markers) of every usable capture seen
-``requests``  per request and batch: whether any capture was usable
-``emitted``   listings already emitted (ingest view)
-``keys``      unit and URL keys already emitted (dedup view)
+``requests``  requests of every capture seen, usable or not
+``listings``  each unit's listings as of the last batch that touched it
 ``cursors``   each touched unit's cursor after the batch
-``pay``       per bucket and currency, pay statistics of first cards
-
-All tables are partitioned by a hash ``bucket`` of the unit (and by
-``batch_id``), so a batch reads only the buckets of the units it touches,
-and a replayed batch overwrites exactly the partitions it wrote before:
-Spark re-runs the last uncommitted batch after a stop with the same id and
-the same files, and the result is as if it had run once.
-
-Pages are kept in ``cards`` until their unit's chain reaches them, so a
-page arriving before its predecessor is used as soon as the gap fills.
-A listing is emitted once per unit and URL.  One case is not corrected
-after the fact: a capture that arrives after a later-fetched capture of the
-same request was already used (its listings were emitted from the capture
-that was then the earliest).
+``pay``       each touched unit's pay statistics after the batch
+
+A batch computes the units it touches anew from their stored cards, and
+readers take the rows of each unit's latest batch.  So a page that arrives
+before its predecessor is used as soon as the gap fills, and when the
+earliest capture of a request arrives last, the listings of the capture used
+until then are withdrawn or replaced.
+
+Stored tables are partitioned by a hash ``bucket`` of the unit and by
+``batch_id``: a batch opens only the buckets of its units, and a replayed
+batch overwrites exactly the partitions it wrote before.  Spark re-runs the
+last uncommitted batch after a stop with the same id and the same files, and
+the result is as if it had run once.  Give a stream with many units more
+``buckets``.
 """
 
 from __future__ import annotations
@@ -34,12 +36,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.functions.text import shard_name
-from jobtide.operators import chain, cursors, details, pages
-from jobtide.operators.dedup import first_per_unit_url, keep_first
-from jobtide.operators.extract import required_present
+from jobtide.operators import cursors, details, pages
+from jobtide.operators.dedup import keep_first
+from jobtide.operators.extract import extract_cards, required_present
 from jobtide.operators.ingest import INGEST_COLUMNS, ListingPipeline
-from jobtide.session import has_data
+from jobtide.session import materialize
 
 UNIT = pages.UNIT
 BUCKETS = 64
@@ -60,43 +61,31 @@ def write_partitions(df: DataFrame, path: str, by=("bucket", "batch_id")) -> Non
 
 
 class _StoredPipeline(ListingPipeline):
-    """The listing pipeline over cards and request states read from the store."""
+    """The listing pipeline over cards and requests read from the store."""
 
-    def __init__(self, chosen_cards, status, units, detail, roots, fold_limit):
-        super().__init__(search_captures=None, fold_limit=fold_limit)
-        self._chosen, self._status, self._units, self._detail, self._roots = (
-            chosen_cards, status, units, detail, roots
-        )
-        self.detail_captures = detail
+    def __init__(self, cards: DataFrame, requests: DataFrame, detail: DataFrame | None, cursor_events):
+        super().__init__(search_captures=None, detail_captures=detail, cursor_events=cursor_events)
+        self._cards, self._requests = cards, requests
 
     @cached_property
     def chosen_cards(self):
-        return self._chosen.checkpoint()
-
-    @cached_property
-    def request_status(self):
-        return self._status
-
-    @cached_property
-    def units(self):
-        return self._units
+        return materialize(pages.choose_cards(self._cards, tie=("batch_id", "_copy")), "stored-cards")
 
     @cached_property
-    def cursor_roots(self):
-        return self._roots
+    def requests(self):
+        return self._requests
 
     @cached_property
     def detail(self):
-        return self._detail
+        return self.detail_captures
 
 
 class CaptureStreamJob:
     """State and per-batch logic of a capture stream (see the module docstring).
 
     ``views`` names the results kept up to date: ``"ingest"`` (enriched,
-    per-unit deduplicated listings with cursors), ``"keys"`` (distinct unit
-    and URL keys of valid cards) and ``"pay"`` (pay statistics per currency
-    over the first card of each key).
+    per-unit deduplicated listings with cursors) and ``"pay"`` (pay
+    statistics per currency over the first card of each unit and URL).
 
     ``state_dir`` belongs inside the stream's checkpoint folder (for example
     ``<checkpoint>/tables``), so the job's tables and Spark's progress are
@@ -111,22 +100,15 @@ class CaptureStreamJob:
         cursor_events: DataFrame | None = None,
         views=("ingest",),
         buckets: int = BUCKETS,
-        fold_limit: int = chain.DEFAULT_FOLD_LIMIT,
     ):
         self.spark = spark
         self.root = state_dir.rstrip("/")
         self.views = set(views)
         self.buckets = buckets
-        self.fold_limit = fold_limit
+        self.cursor_events = cursor_events
         self.detail = None
         if detail_captures is not None:
-            self.detail = details.detail_listing(details.chosen_details(detail_captures)).checkpoint()
-        self.initial_cursors = None
-        if cursor_events is not None:
-            state = cursors.cursor_state(cursor_events)
-            self.initial_cursors = state.groupBy("unit_id").agg(
-                F.max_by("next_start", "last_event_id").alias("_cur")
-            ).checkpoint()
+            self.detail = materialize(details.detail_listing(details.chosen_details(detail_captures)), "details")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -138,113 +120,90 @@ class CaptureStreamJob:
         return writer.start()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        caps = batch.dropDuplicates(["capture_id"]).withColumn("bucket", unit_bucket(self.buckets))
-        caps = caps.checkpoint()
-        touched = [r[0] for r in caps.select("bucket").distinct().collect()]
+        this_batch = F.lit(batch_id).alias("batch_id")
+        bucket = unit_bucket(self.buckets).alias("bucket")
+        write_partitions(pages.page_cards(batch).select("*", bucket, this_batch), self.path("cards"))
+        write_partitions(batch.select(*pages.REQUEST).distinct().select("*", bucket, this_batch),
+                         self.path("requests"))
+
+        requests = self.spark.read.schema(
+            "country string, category string, keyword string, start bigint, bucket int, batch_id bigint"
+        ).parquet(self.path("requests"))
+        units = requests.filter(F.col("batch_id") == batch_id).select(*UNIT, "bucket").distinct()
+        touched = [r.bucket for r in units.select("bucket").distinct().collect()]
         if not touched:
             return
-        cards = pages.page_cards(caps.drop("bucket")).withColumn("bucket", unit_bucket(self.buckets))
-        write_partitions(cards.withColumn("batch_id", F.lit(batch_id)), self.path("cards"))
-        status = caps.groupBy(*pages.REQUEST, "bucket").agg(F.max(pages.is_usable()).alias("has_usable"))
-        write_partitions(status.withColumn("batch_id", F.lit(batch_id)), self.path("requests"))
-
-        upto = F.col("batch_id") <= batch_id
-        in_touched = F.col("bucket").isin(touched)
-        batch_units = caps.select(*UNIT).distinct()
-        # Bucket pruning picks the files; the semi-join keeps the units of
-        # this batch, the only ones whose listings and keys can change.
-        stored = self.spark.read.parquet(self.path("cards")).filter(in_touched & upto)
-        requests = self.spark.read.parquet(self.path("requests")).filter(in_touched & upto)
-        mine = stored.join(batch_units, UNIT, "left_semi")
-        chosen = pages.choose_cards(mine, tie=("batch_id", "_copy")).drop("bucket")
-        req = (
-            requests.join(batch_units, UNIT, "left_semi")
-            .groupBy(*pages.REQUEST).agg(F.max("has_usable").alias("has_usable"))
-        )
+        # The buckets pick the files, the semi-join the units of this batch.
+        seen = F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)
+        mine = requests.filter(seen).join(units, UNIT, "left_semi").select(*pages.REQUEST).distinct()
+        cards = self.spark.read.parquet(self.path("cards")).filter(seen).join(units, UNIT, "left_semi").drop("bucket")
+        pipe = _StoredPipeline(cards, mine, self.detail, self.cursor_events)
         if "ingest" in self.views:
-            self._ingest(batch_id, chosen, req, batch_units, touched)
-        if "keys" in self.views:
-            self._keys(batch_id, chosen, touched)
+            self._write_listings(pipe, this_batch)
         if "pay" in self.views:
-            # Pay statistics are kept per bucket, so they need whole buckets.
-            whole = pages.choose_cards(stored, tie=("batch_id", "_copy")).drop("bucket")
-            self._pay(whole, touched)
+            self._write_pay(pipe, this_batch)
 
     # -- views ---------------------------------------------------------------
-    def _roots(self, units: DataFrame) -> DataFrame:
-        if self.initial_cursors is None:
-            return units.withColumn("root", F.lit(0).cast("bigint"))
-        with_id = units.withColumn("unit_id", F.concat_ws("|", *[F.col(c) for c in UNIT]))
-        return with_id.join(self.initial_cursors, "unit_id", "left").select(
-            *UNIT, F.coalesce("_cur", F.lit(0)).cast("bigint").alias("root")
-        )
-
-    def _earlier(self, name: str, batch_id: int, touched) -> DataFrame | None:
-        if not has_data(self.spark, self.path(name)):
-            return None
-        df = self.spark.read.parquet(self.path(name))
-        return df.filter(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
-
-    def _ingest(self, batch_id, chosen, req, batch_units, touched):
-        pipe = _StoredPipeline(chosen, req, batch_units, self.detail, self._roots(batch_units),
-                               self.fold_limit)
-        members, summary = pipe.chain(pipe.cursor_roots)
+    def _write_listings(self, pipe: ListingPipeline, this_batch) -> None:
         # Both the listings and the cursors read the chain; walk it once.
-        members, summary = members.checkpoint(), summary.checkpoint()
-        on_chain = pipe.listings.join(members.select(*UNIT, "start"), UNIT + ["start"], "left_semi")
-        survivors = first_per_unit_url(on_chain)
-        if self.detail is not None:
-            survivors = details.enrich(survivors, self.detail)
-        rows = survivors.select(
-            shard_name(F.col("device_id")).alias("shard"),
-            *[c for c in INGEST_COLUMNS if c not in ("shard", "next_start")],
-        ).withColumn("bucket", unit_bucket(self.buckets))
-        before = self._earlier("emitted", batch_id, touched)
-        if before is not None:
-            rows = rows.join(before.select(*UNIT, "job_url"), UNIT + ["job_url"], "left_anti")
-        write_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.path("emitted"))
-        cur = summary.select(*UNIT, F.col("final_start").alias("next_start"))
-        write_partitions(cur.withColumn("batch_id", F.lit(batch_id)), self.path("cursors"), by=("batch_id",))
-
-    def _keys(self, batch_id, chosen, touched):
-        valid = required_present(chosen.filter(F.col("card_pos").isNotNull()))
-        keys = valid.select(*UNIT, "job_url").distinct().withColumn("bucket", unit_bucket(self.buckets))
-        before = self._earlier("keys", batch_id, touched)
-        if before is not None:
-            keys = keys.join(before.select(*UNIT, "job_url"), UNIT + ["job_url"], "left_anti")
-        write_partitions(keys.withColumn("batch_id", F.lit(batch_id)), self.path("keys"))
-
-    def _pay(self, chosen, touched):
-        valid = pages.tag_provenance(required_present(chosen.filter(F.col("card_pos").isNotNull())))
-        paid = valid.filter(F.col("salary").isNotNull())
+        members, summary = pipe.chain(pipe.cursor_roots)
+        summary = materialize(summary, "chain-ends")
+        rows = pipe.chain_listings(members, summary)
+        write_partitions(rows.select("*", this_batch), self.path("listings"), by=("batch_id",))
+        ends = summary.select(*UNIT, F.col("final_start").alias("next_start"), this_batch)
+        # Cursors come last: a unit's listings count from its latest cursor row.
+        write_partitions(ends, self.path("cursors"), by=("batch_id",))
+
+    def _write_pay(self, pipe: ListingPipeline, this_batch) -> None:
+        paid = pipe.listings.filter(F.col("salary").isNotNull())
         first = keep_first(paid, UNIT + ["job_url"], ["start", "card_pos"])
-        partial = first.withColumn("bucket", unit_bucket(self.buckets)).groupBy(
-            "bucket", F.col("salary.currency").alias("currency")
-        ).agg(
+        stats = first.groupBy(*UNIT, F.col("salary.currency").alias("currency")).agg(
             F.count("*").alias("listings"),
             F.min("salary.min_amount").alias("low"),
             F.max("salary.max_amount").alias("high"),
         )
-        write_partitions(partial, self.path("pay"), by=("bucket",))
+        # A unit without paid listings keeps one row, which replaces its earlier ones.
+        write_partitions(pipe.units.join(stats, UNIT, "left").select("*", this_batch), self.path("pay"),
+                         by=("batch_id",))
 
     # -- results -------------------------------------------------------------
     def ingest_result(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.path("emitted"))
-        cur = self.spark.read.parquet(self.path("cursors"))
-        latest = cur.groupBy(*UNIT).agg(F.max_by("next_start", "batch_id").alias("next_start"))
-        return rows.join(latest, UNIT).select(*INGEST_COLUMNS)
-
-    def keys_result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("keys")).select(*UNIT, "job_url")
+        latest = _latest(self.spark.read.parquet(self.path("cursors")))
+        rows = self.spark.read.parquet(self.path("listings"))
+        return rows.join(latest, UNIT + ["batch_id"], "left_semi").select(*INGEST_COLUMNS)
 
     def pay_result(self) -> DataFrame:
-        return self.spark.read.parquet(self.path("pay")).groupBy("currency").agg(
+        rows = self.spark.read.parquet(self.path("pay"))
+        current = rows.join(_latest(rows), UNIT + ["batch_id"], "left_semi")
+        return current.filter(F.col("listings").isNotNull()).groupBy("currency").agg(
             F.sum("listings").cast("bigint").alias("listings"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
         )
 
 
+def _latest(rows: DataFrame) -> DataFrame:
+    """The last batch that wrote each unit."""
+    return rows.groupBy(*UNIT).agg(F.max("batch_id").alias("batch_id"))
+
+
+def run_new_keys(stream: DataFrame, out_dir: str, checkpoint: str):
+    """Append each unit and URL to ``out_dir`` when a valid card first shows it.
+
+    Every usable capture counts, and nothing written is taken back.  The
+    state has one entry per key; on a cluster keep it in the RocksDB state
+    store (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    cards = extract_cards(stream.filter(pages.is_usable()), carry=tuple(UNIT))
+    keys = required_present(cards).select(*UNIT, "job_url").dropDuplicates()
+    return (
+        keys.writeStream.format("parquet").option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
 def capture_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Search captures arriving as Parquet files in ``landing_dir``, oldest first."""
     return (

@@ -1,7 +1,7 @@
 """Hourly capture and card counts per shard, as a native streaming aggregate.
 
-Delivered copies are dropped by ``capture_id`` with streaming state, then
-each successful capture is reduced to its card counts inside the task and
+Each successful capture is reduced to its card counts inside the task,
+delivered copies are dropped by ``capture_id`` with streaming state, and
 the counts are aggregated per shard and tumbling UTC hour of ``fetched_at``.
 There is no watermark: a row that arrives days late still lands in its
 window, which is what a feed-health count needs.  The state is one entry
@@ -20,8 +20,8 @@ from jobtide.operators.extract import count_cards
 
 def hourly_counts(captures: DataFrame) -> DataFrame:
     """Per shard and hour: successful captures (copies once) and their valid cards."""
-    ok = captures.dropDuplicates(["capture_id"]).filter(F.col("status") == 200)
-    per_page = count_cards(ok, carry=("device_id", "fetched_at"))
+    ok = captures.filter(F.col("status") == 200)
+    per_page = count_cards(ok, carry=("device_id", "fetched_at")).dropDuplicates(["capture_id"])
     return per_page.groupBy(
         shard_name(F.col("device_id")).alias("shard"),
         F.window("fetched_at", "1 hour").start.alias("window_start"),

@@ -89,8 +89,7 @@ def test_publish_versions(spark):
     assert files.current_version(spark, root) == first
     back = files.read_published(spark, root)
     assert sorted(r.job_url for r in back.collect()) == ["u1", "u2"]
-    in_order = back.orderBy("_file", "country", "job_url").collect()
-    assert [r.job_url for r in in_order] == ["u2", "u1"]
+    assert [r.job_url for r in back.orderBy("rank").collect()] == ["u2", "u1"]
 
     failing = merged.withColumn("description", F.raise_error(F.lit("disk full")))
     with pytest.raises(Exception):
@@ -98,6 +97,19 @@ def test_publish_versions(spark):
     assert files.current_version(spark, root) == first
 
 
+def test_published_rank_is_the_line_position(spark):
+    titles = [f"t{i:03d}" for i in range(200)]
+    rows = spark.createDataFrame(
+        [(i + 1, None, None, None, t, "C", "L", None, f"u{i}", None, None) for i, t in enumerate(reversed(titles))],
+        "rank bigint, " + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LISTING),
+    )
+    root = scratch_path(spark, "t-positions")
+    files.publish_version(spark, rows, root)
+    back = files.read_published(spark, root).orderBy("rank").collect()
+    assert [r.rank for r in back] == list(range(1, 201))
+    assert [r.job_title for r in back] == titles[::-1]
+
+
 def test_merging_the_output_again_changes_nothing(spark):
     lines = lines_table(spark, [
         ("jobs.jsonl", [line("u1", "x")]),
@@ -106,8 +118,8 @@ def test_merging_the_output_again_changes_nothing(spark):
     once = mg.merge(lines)
     as_lines = once.orderBy("rank").select(F.to_json(F.struct(*schemas.LISTING_COLUMNS)).alias("line")).collect()
     again = mg.merge(lines_table(spark, [("jobs.jsonl", [r.line for r in as_lines])]))
-    key = lambda df: sorted(tuple(r) for r in df.select("rank", "job_url", "job_title").collect())
-    assert key(again) == key(once)
+    ranked = [sorted(tuple(r) for r in df.select("rank", "job_url", "job_title").collect()) for df in (once, again)]
+    assert ranked[0] == ranked[1]
 
 
 def test_read_lines_then_merge(spark, tmp_path):

@@ -13,6 +13,9 @@ CASES = [
     ("$80K - $120K", "year", 80000.0, 120000.0),
     ("$126,000.00/yr - $180,000.00/yr", "year", 126000.0, 180000.0),
     ("₹5,00,000 - ₹8,00,000", "year", 500000.0, 800000.0),
+    ("€50.000,00 - €60.500,50", "year", 50000.0, 60500.5),
+    ("$20 an hour - $25 an hour", "hour", 20.0, 25.0),
+    ("£3,000 a month - £3,500. a month", "month", 3000.0, 3500.0),
 ]
 
 

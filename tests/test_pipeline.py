@@ -10,7 +10,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.operators import chain as chain_ops
 from jobtide.operators.ingest import ListingPipeline
 from jobtide.plans import listings, progress
 from jobtide.sources.tables import Catalog
@@ -78,10 +77,9 @@ def brute_chains(spark, folder, captures, roots):
     return out
 
 
-@pytest.mark.parametrize("fold_limit", [chain_ops.DEFAULT_FOLD_LIMIT, 0, 3])
-def test_page_chain_both_strategies(spark, folder, captures, fold_limit):
+def test_page_chain(spark, folder, captures):
     want = brute_chains(spark, folder, captures, {})
-    p = ListingPipeline(Catalog(spark, folder).search_captures, fold_limit=fold_limit)
+    p = ListingPipeline(Catalog(spark, folder).search_captures)
     members, summary = p.chain(p.zero_roots)
     got = {tuple(r[c] for c in UNIT): (r.pages, r.valid_cards, r.final_start, r.stop_reason)
            for r in summary.collect()}

@@ -35,3 +35,31 @@ def test_merge_run_publishes(spark):
     published = files.read_published(spark, root)
     assert published.count() == merge_jobs.shard_merge(spark, folder).count()
     assert skipped.filter(F.col("bad_lines") > 0).count() == skipped.count()
+
+
+def test_next_run_resumes_and_second_merge_changes_nothing(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    out, root = scratch_path(spark, "t-resume"), scratch_path(spark, "t-resume-merged")
+    assert runs.run_collect(spark, folder, out, run_id=1)["listings"] > 0
+    assert runs.run_collect(spark, folder, out, run_id=2)["listings"] == 0
+    published = []
+    for _ in range(2):
+        runs.run_merge(spark, folder, root, collected_dir=out)
+        published.append([tuple(r) for r in files.read_published(spark, root).orderBy("rank").collect()])
+    assert published[0] == published[1]
+    collected = {r.job_url for r in spark.read.json(f"{out}/shards/jsonl").select("job_url").collect()}
+    assert collected <= {r[published_url(spark, root)] for r in published[0]}
+
+
+def published_url(spark, root):
+    return files.read_published(spark, root).columns.index("job_url")
+
+
+def test_run_over_chosen_units(spark):
+    folder = os.path.join(data_root(), "sf0.01")
+    ingested = progress.search_capture_ingest(spark, folder)
+    unit = ingested.select("country", "category", "keyword").orderBy("country", "category", "keyword").limit(1)
+    out = scratch_path(spark, "t-units")
+    done = runs.run_collect(spark, folder, out, run_id=1, units=unit)
+    assert done["units"] == 1
+    assert done["listings"] == ingested.join(unit, ["country", "category", "keyword"], "left_semi").count()
