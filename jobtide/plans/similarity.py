@@ -46,39 +46,60 @@ def shingle_sets(docs: DataFrame, text_col: str = "description") -> DataFrame:
     return with_words.select("job_url", shingles.alias("shingles"))
 
 
-def minhash_bands(sets: DataFrame) -> DataFrame:
-    """``job_url, band_key``: one row per band of each text's MinHash signature."""
+def minhash_bands(texts: DataFrame) -> DataFrame:
+    """``text_id, band_key``: one row per band of each text's MinHash signature."""
     seeds = F.array(*[F.lit(s) for s in range(BANDS * ROWS)])
     sig = F.transform(seeds, lambda s: F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, s))))
-    with_sig = sets.select("job_url", sig.alias("_sig"))
+    with_sig = texts.select("text_id", sig.alias("_sig"))
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda b: F.xxhash64(b, F.slice("_sig", b * ROWS + 1, ROWS)),
     )
-    return with_sig.select("job_url", F.explode(bands).alias("band_key"))
+    return with_sig.select("text_id", F.explode(bands).alias("band_key"))
 
 
-def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Pairs ``url_a < url_b`` whose exact shingle Jaccard is at least ``threshold``."""
-    bands = minhash_bands(sets)
+def similar_texts(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``text_a < text_b`` whose exact shingle Jaccard is at least ``threshold``."""
+    bands = minhash_bands(texts)
     a, b = bands.alias("a"), bands.alias("b")
     cands = (
         a.join(b, F.col("a.band_key") == F.col("b.band_key"))
-        .filter(F.col("a.job_url") < F.col("b.job_url"))
-        .select(F.col("a.job_url").alias("url_a"), F.col("b.job_url").alias("url_b"))
+        .filter(F.col("a.text_id") < F.col("b.text_id"))
+        .select(F.col("a.text_id").alias("text_a"), F.col("b.text_id").alias("text_b"))
         .distinct()
     )
-    sa = sets.select(F.col("job_url").alias("url_a"), F.col("shingles").alias("_sa"))
-    sb = sets.select(F.col("job_url").alias("url_b"), F.col("shingles").alias("_sb"))
+    sa = texts.select(F.col("text_id").alias("text_a"), F.col("shingles").alias("_sa"))
+    sb = texts.select(F.col("text_id").alias("text_b"), F.col("shingles").alias("_sb"))
     inter = F.size(F.array_intersect("_sa", "_sb"))
     union = F.size(F.array_union("_sa", "_sb"))
     return (
-        cands.join(sa, "url_a").join(sb, "url_b")
-        .select("url_a", "url_b", (inter / union).alias("similarity"))
+        cands.join(sa, "text_a").join(sb, "text_b")
+        .select("text_a", "text_b", (inter / union).alias("similarity"))
         .filter(F.col("similarity") >= threshold)
     )
 
 
+def near_duplicate_pairs(sets: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs ``url_a < url_b`` whose exact shingle Jaccard is at least ``threshold``.
+
+    Each distinct shingle set is compared once, however many URLs carry it;
+    URLs come in only when the result is written out.
+    """
+    text_id = F.sha2(F.array_join(F.array_sort("shingles"), "|"), 256)
+    named = sets.select("job_url", text_id.alias("text_id"), "shingles")
+    texts = materialize(named.groupBy("text_id").agg(F.first("shingles").alias("shingles")), "texts")
+    equal = texts.select(F.col("text_id").alias("text_a"), F.col("text_id").alias("text_b"),
+                         F.lit(1.0).alias("similarity"))
+    one = named.select(F.col("text_id").alias("text_a"), F.col("job_url").alias("_a"))
+    other = named.select(F.col("text_id").alias("text_b"), F.col("job_url").alias("_b"))
+    return (
+        similar_texts(texts, threshold).unionByName(equal)
+        .join(one, "text_a").join(other, "text_b")
+        .filter((F.col("text_a") != F.col("text_b")) | (F.col("_a") < F.col("_b")))
+        .select(F.least("_a", "_b").alias("url_a"), F.greatest("_a", "_b").alias("url_b"), "similarity")
+    )
+
+
 def description_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of job URLs whose detail descriptions are nearly the same."""
     chosen = details.chosen_details(Catalog(spark, data_dir).detail_captures)
