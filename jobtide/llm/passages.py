@@ -9,10 +9,14 @@ words.  Two passages that share most shingles share their smallest one with
 the same probability, so with ``HASHES`` functions a pair at similarity 0.8 is
 missed in 1 of 600 cases, and exact copies never.
 
-Windows with equal signatures are joined to the first document that has the
-signature, never to each other, so a passage in a million documents gives a
-million rows.  The intersection of the two windows bounds the common passage,
-which is then verified shingle by shingle.
+Windows with equal signatures are first joined to the first document that has
+the signature, so a passage in a million documents gives a million rows.  The
+intersection of the two windows bounds the common passage, which is then
+verified shingle by shingle.  A window outside every passage found so has its
+smallest shingle in common with the first document by chance.  It is compared
+with all other windows of its signature by the shingles around that one; those
+with too few shingles that any other document of the group has drop out first,
+so that a frequent phrase in different surroundings costs one sort.
 """
 
 from __future__ import annotations
@@ -151,34 +155,120 @@ def similar_runs(own: np.ndarray, other: np.ndarray, least: int, similarity: flo
     return found
 
 
-def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50,
-                    shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``key, source, first_word, last_word, source_word, similarity``: one row per repeated passage.
+def surroundings(docs: DataFrame, marks: DataFrame, width: int, least: int) -> DataFrame:
+    """``signature, doc, place, open, near``: the shingles around the middle of each window of ``marks``.
 
-    ``source`` is the key of an earlier document (by key) that holds the
-    passage near ``source_word``.  Words are runs of letters and digits,
-    counted from 0.  Null, empty and short texts share nothing.  Rows without
-    a key are left out; rows with one key count as one document, of which one
-    text is compared.
+    ``near`` holds those that can be in one run of ``least`` shingles with the
+    middle and lie inside the window.
     """
-    ship_package(docs.sparkSession)
-    least = least_words - shingle_words + 1
-    rows = docs.select(docs[key].alias("doc"), docs[text].alias("text")).filter("doc is not null")
-    windows = materialize(signature_windows(rows, shingle_words, least), "windows")
-    first = windows.groupBy("signature").agg(
-        F.min(F.struct("doc", "place")).alias("source"), F.max("doc").alias("_last")
-    ).filter(F.col("source.doc") < F.col("_last")).drop("_last")
-    (middle, before, after), (there, before_there, after_there) = unpacked("place"), unpacked("source.place")
+    kind = docs.schema["doc"].dataType.simpleString()
+    asked = marks.groupBy("doc").agg(F.collect_list(F.struct("signature", "place", "open")).alias("marks"))
+    texts = docs.join(asked.select("doc"), "doc", "left_semi").dropDuplicates(["doc"]).join(asked, "doc")
+
+    def run(batches):
+        for batch in batches:
+            lists = batch.column(2)
+            for first, data, offsets in slices(batch.column(1)):
+                shingles, cuts = shingles_of(data, offsets, width)
+                short = (shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                part = lists.slice(first, len(offsets) - 1)
+                mark, sizes = part.flatten(), part.value_lengths().to_numpy()
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                place = mark.field(1).to_numpy()
+                middle = cuts[text] + (place >> 32)
+                low = middle - np.minimum(place >> 16 & 0xFFFF, least - 1)
+                high = np.minimum(middle + np.minimum(place & 0xFFFF, least - 1) + 1, cuts[text + 1])
+                size = np.maximum(high - low, 0)
+                ends = np.concatenate([[0], np.cumsum(size)])
+                at = np.repeat(low - ends[:-1], size) + np.arange(ends[-1])
+                yield pa.RecordBatch.from_arrays([
+                    mark.field(0), batch.column(0).take(pa.array(text + first)), mark.field(1), mark.field(2),
+                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(short[at])),
+                ], names=["signature", "doc", "place", "open", "near"])
+
+    return texts.select("doc", "text", "marks").mapInArrow(
+        run, f"signature bigint, doc {kind}, place bigint, open boolean, near array<int>")
+
+
+def earlier_matches(group: np.ndarray, doc: np.ndarray, open_: np.ndarray, values: np.ndarray, cuts: np.ndarray,
+                    least: int, similarity: float) -> list[tuple[int, int]]:
+    """For every open row the first row of its group, in an earlier document, with a similar run around the middle.
+
+    Rows are sorted by group and document; ``values[cuts[i]:cuts[i + 1]]`` are
+    the shingles of row ``i``.
+    """
+    owner = np.repeat(np.arange(len(group)), np.diff(cuts))
+    order = np.lexsort((values, group[owner]))
+    value, own = values[order], owner[order]
+    heads = np.flatnonzero(np.append(True, (value[1:] != value[:-1]) | (group[own[1:]] != group[own[:-1]])))[: len(own)]
+    tails = np.append(heads[1:], len(own)) - 1
+    common = np.repeat(doc[own[heads]] != doc[own[tails]], tails - heads + 1) if len(own) else np.zeros(0, bool)
+    need = int(np.ceil(least * similarity - 1e-9))
+    left = np.flatnonzero(np.bincount(own[common], minlength=len(group)) >= need)
+    found = []
+    for rows in np.split(left, np.flatnonzero(np.diff(group[left])) + 1):
+        waiting, known = rows[open_[rows]], set()
+        for lead in rows.tolist():
+            waiting = waiting[waiting > lead]
+            if not len(waiting):
+                break
+            near = values[cuts[lead] : cuts[lead + 1]]
+            if near.tobytes() in known:
+                continue
+            known.add(near.tobytes())
+            later = waiting[doc[waiting] != doc[lead]]
+            if not len(later):
+                continue
+            sizes = cuts[later + 1] - cuts[later]
+            ends = np.cumsum(sizes)
+            shared = np.isin(values[np.repeat(cuts[later] - ends + sizes, sizes) + np.arange(ends[-1])], near)
+            likely = later[np.add.reduceat(shared.astype(np.int64), ends - sizes) >= need]
+            hits = [row for row in likely.tolist()
+                    if similar_runs(values[cuts[row] : cuts[row + 1]], near, least, similarity)]
+            found += [(row, lead) for row in hits]
+            waiting = np.setdiff1d(waiting, hits)
+    return found
+
+
+def matches_among(near: DataFrame, least: int, similarity: float) -> DataFrame:
+    """``doc, place, source, source_place``: open windows and an earlier one of their signature that is similar."""
+    kind = near.schema["doc"].dataType.simpleString()
+
+    def run(batches):
+        for table in whole_groups(batches, "signature"):
+            signature = table.column("signature").to_numpy()
+            group = np.cumsum(np.append(0, signature[1:] != signature[:-1]))
+            names = table.column("doc").combine_chunks()
+            doc = names.dictionary_encode().indices.to_numpy()
+            lists = table.column("near").combine_chunks()
+            cuts = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype(np.int64)
+            found = earlier_matches(group, doc, table.column("open").to_numpy(), lists.flatten().to_numpy(), cuts,
+                                    least, similarity)
+            if found:
+                row, lead = np.array(found).T
+                place = table.column("place").to_numpy()
+                yield pa.RecordBatch.from_arrays(
+                    [names.take(pa.array(row)), pa.array(place[row]), names.take(pa.array(lead)), pa.array(place[lead])],
+                    names=["doc", "place", "source", "source_place"])
+
+    return near.repartition("signature").sortWithinPartitions("signature", "doc", "place").mapInArrow(
+        run, f"doc {kind}, place bigint, source {kind}, source_place bigint")
+
+
+def stretches(matches: DataFrame, least: int) -> DataFrame:
+    """``pair, doc, source, low, high, low_there, high_there``: what to compare of each two documents."""
+    (middle, before, after), (there, before_there, after_there) = unpacked("place"), unpacked("source_place")
     before, after = F.least(before, before_there), F.least(after, after_there)
-    pairs = (
-        windows.join(first, "signature").filter((F.col("doc") != F.col("source.doc")) & (before + after + 1 >= least))
-        .groupBy("doc", F.col("source.doc").alias("source")).agg(
-            F.min(middle - before).alias("low"), F.max(middle + after).alias("high"),
-            F.min(there - before).alias("low_there"), F.max(there + after).alias("high_there"))
-    )
-    pairs = materialize(pairs.withColumn("pair", F.xxhash64("doc", "source")), "pairs")
-    discard(windows)
-    # The stretches to compare, as chunks of either document.
+    return matches.filter((F.col("doc") != F.col("source")) & (before + after + 1 >= least)).groupBy("doc", "source").agg(
+        F.min(middle - before).alias("low"), F.max(middle + after).alias("high"),
+        F.min(there - before).alias("low_there"), F.max(there + after).alias("high_there"),
+    ).withColumn("pair", F.xxhash64("doc", "source"))
+
+
+def verified(rows: DataFrame, pairs: DataFrame, shingle_words: int, least: int, similarity: float) -> DataFrame:
+    """The passages that the stretches of ``pairs`` have in common, shingle by shingle."""
+    pairs = materialize(pairs, "pairs")
+    # Both stretches as chunks of their documents.
     sides = F.array(
         F.struct(F.lit(0).alias("side"), F.col("doc").alias("of"), F.col("low").alias("a"), F.col("high").alias("b")),
         F.struct(F.lit(1).alias("side"), F.col("source").alias("of"), F.col("low_there").alias("a"),
@@ -222,6 +312,45 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                     [at.column(0), at.column(1), *(pa.array(x.astype(np.int64)) for x in places), pa.array(share)],
                     names=names)
 
-    found = parts.mapInArrow(verify, f"doc {kind}, source {kind}, first_word bigint, last_word bigint, "
+    return parts.mapInArrow(verify, f"doc {kind}, source {kind}, first_word bigint, last_word bigint, "
                                      "source_word bigint, similarity double")
-    return found.withColumnRenamed("doc", key)
+
+
+def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 50,
+                    shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``key, source, first_word, last_word, source_word, similarity``: one row per repeated passage.
+
+    ``source`` is the key of an earlier document (by key) that holds the
+    passage near ``source_word``.  Words are runs of letters and digits,
+    counted from 0.  Null, empty and short texts share nothing.  Rows without
+    a key are left out; rows with one key count as one document, of which one
+    text is compared.
+    """
+    ship_package(docs.sparkSession)
+    least = least_words - shingle_words + 1
+    rows = docs.select(docs[key].alias("doc"), docs[text].alias("text")).filter("doc is not null")
+    windows = materialize(signature_windows(rows, shingle_words, least), "windows")
+    first = windows.groupBy("signature").agg(
+        F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("_last"), (F.count("*") > 2).alias("more")
+    ).filter(F.col("first.doc") < F.col("_last"))
+    met = materialize(
+        windows.join(first, "signature")
+        .select("signature", "doc", "place", F.col("first.doc").alias("source"),
+                F.col("first.place").alias("source_place"), "more")
+        .filter((F.col("doc") != F.col("source")) | (F.col("place") != F.col("source_place"))), "met")
+    discard(windows)
+    found = materialize(verified(rows, stretches(met, least), shingle_words, least, similarity), "passages")
+    # Windows of three or more where one is in no passage yet.
+    several = met.filter("more")
+    middle = F.shiftright("place", 32)
+    spans = found.select(F.col("doc").alias("_doc"), "first_word", "last_word")
+    unmatched = several.filter(F.col("doc") != F.col("source")).join(spans, (F.col("doc") == F.col("_doc")) & middle.between(
+        F.col("first_word"), F.col("last_word") - shingle_words + 1), "left_anti").select("signature", "doc", "place")
+    unmatched = materialize(unmatched, "unmatched")
+    marks = several.join(unmatched.select("signature").distinct(), "signature", "left_semi").select(
+        "signature", "doc", "place", F.lit(False).alias("open")
+    ).unionByName(unmatched.withColumn("open", F.lit(True))).groupBy("signature", "doc", "place").agg(
+        F.max("open").alias("open"))
+    matches = matches_among(surroundings(rows, marks, shingle_words, least), least, similarity)
+    more = verified(rows, stretches(matches, least), shingle_words, least, similarity)
+    return found.unionByName(more).dropDuplicates(["doc", "source", "first_word", "last_word"]).withColumnRenamed("doc", key)

@@ -216,3 +216,18 @@ def test_empty_tables(docs):
     assert language.predict(docs, language.fit(none)).filter("lang_pred <> 'und'").count() == 0
     assert maxent.score(none, none).count() == passages.shared_passages(none).count() == 0
     assert decontaminate.without_contaminated(docs, none.selectExpr("doc_id item_id", "text")).count() == docs.count()
+
+
+def test_passages_whose_shingles_have_other_owners(spark):
+    # Every five words of the passage also stand in an earlier text, in other surroundings.
+    said = invented(70, 55).split()
+    texts = [" ".join([invented(100 + i, 60), *said[i:i + 5], invented(200 + i, 60)]) for i in range(51)]
+    texts += [" ".join([invented(300 + i, 60), *said, invented(400 + i, 60)]) for i in range(2)]
+    # The first text holds one shingle of each of its passages twice, and the passage at the second place.
+    twice = invented(71, 55).split()
+    pieces = [" ".join([*twice[i:i + 5], invented(500 + i, 60)]) for i in range(51)]
+    texts += [" ".join([*pieces, *twice]), " ".join([invented(600, 60), *twice, invented(601, 60)])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = passages.shared_passages(docs).collect()
+    assert {(r["doc_id"], r["source"], r["first_word"], r["last_word"]) for r in got} == {
+        (52, 51, 60, 114), (54, 53, 60, 114)}
