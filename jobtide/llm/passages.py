@@ -133,26 +133,36 @@ def shingle_chunks(docs: DataFrame, width: int) -> DataFrame:
 def similar_runs(own: np.ndarray, other: np.ndarray, least: int, similarity: float) -> list[tuple[int, int, float]]:
     """Stretches ``(first, last, share)`` of ``own`` whose shingles are in ``other`` to at least ``similarity``.
 
-    A shared shingle gains and a foreign one costs so that a stretch with a
-    positive balance holds enough shared ones; the best stretches are taken
-    from left to right.
+    A shared shingle gains and a foreign one costs so that a stretch holds
+    enough shared ones exactly if the balance is not lower at its end than at
+    its start.  The longest stretch between two shared shingles is taken
+    first, then the longest on either side of it.  A stretch shorter than
+    ``least`` is filled up with foreign shingles if it holds enough shared ones.
     """
     shared = np.isin(own, other)
-    balance = np.cumsum(np.where(shared, 1 - similarity, -similarity))
-    found, at = [], 0
-    while at + least <= len(own):
-        at += int(np.argmax(shared[at:])) if shared[at:].any() else len(own)
-        if at + least > len(own):
-            break
-        before = balance[at - 1] if at else 0.0
-        gone = np.flatnonzero(balance[at:] < before - 1e-9)
-        stop = at + int(gone[0]) if len(gone) else len(own)
-        last = at + int(np.flatnonzero(shared[at:stop])[-1])
-        share = float(shared[at : last + 1].mean())
-        if last - at + 1 >= least and share >= similarity:
-            found.append((at, last, share))
-        at = max(stop, last + 1)
-    return found
+    cost = round(similarity * 1_000_000)
+    balance = np.concatenate([[0], np.cumsum(np.where(shared, 1_000_000 - cost, -cost))])
+    until = np.maximum.accumulate(np.where(shared, np.arange(len(own)), -1))
+    found, asked = [], [(0, len(own))]
+    while asked:
+        low, high = asked.pop()
+        starts = low + np.flatnonzero(shared[low:high])
+        if high - low < least or not len(starts):
+            continue
+        # The highest balance from each place on never rises, so the last end is found by bisection.
+        ahead = np.maximum.accumulate(balance[low : high + 1][::-1])[::-1]
+        ends = until[low + np.searchsorted(-ahead, -balance[starts], "right") - 2]
+        longest = int(np.argmax(ends - starts))
+        first, last = int(starts[longest]), int(ends[longest])
+        if last - first + 1 < least:
+            gain = balance[low + least : high + 1] - balance[low : high + 1 - least]
+            first = low + int(np.argmax(gain))
+            last = first + least - 1
+            if gain[first - low] < 0:
+                continue
+        found.append((first, last, float(shared[first : last + 1].mean())))
+        asked += [(low, first), (last + 1, high)]
+    return sorted(found)
 
 
 def surroundings(docs: DataFrame, marks: DataFrame, width: int, least: int) -> DataFrame:
@@ -303,7 +313,8 @@ def verified(rows: DataFrame, pairs: DataFrame, shingle_words: int, least: int,
                     for z, stop in ((x, stops[i]), (y, stops[i + 1]))
                 )
                 for p, q, share in similar_runs(own, other, least, similarity):
-                    there = a[y] + int(np.argmax(other == own[p]))
+                    match = p + int(np.argmax(np.isin(own[p : q + 1], other)))
+                    there = a[y] + max(int(np.argmax(other == own[match])) - (match - p), 0)
                     found.append((x, a[x] + p, a[x] + q + shingle_words - 1, there, share))
             if found:
                 row, *places, share = map(np.array, zip(*found))

@@ -231,3 +231,27 @@ def test_passages_whose_shingles_have_other_owners(spark):
     got = passages.shared_passages(docs).collect()
     assert {(r["doc_id"], r["source"], r["first_word"], r["last_word"]) for r in got} == {
         (52, 51, 60, 114), (54, 53, 60, 114)}
+
+
+@pytest.mark.parametrize("n", [50, 60])
+def test_one_changed_word_anywhere_in_a_passage(n):
+    for at in range(n):
+        said = np.arange(n)
+        said[at] = -1
+        own, other = (np.lib.stride_tricks.sliding_window_view(np.concatenate([before, text, after]), 5) @ 1000 ** np.arange(5)
+                      for before, text, after in ((np.arange(100, 180), said, np.arange(200, 280)),
+                                                  (np.arange(300, 380), np.arange(n), np.arange(400, 480))))
+        (first, last, share), = passages.similar_runs(own, other, 46, 0.8)
+        shared = np.flatnonzero(np.isin(own, other))
+        assert first <= shared[0] and last >= shared[-1] and last - first >= 45 and share >= 0.8
+
+
+def test_similar_runs_are_the_longest():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        own = np.where(rng.random(90) < rng.uniform(0.6, 0.9), 1, 0)
+        lengths = [b - a for a in range(90) for b in range(a + 20, 91) if own[a:b].sum() * 5 >= 4 * (b - a) and own[a] and own[b - 1]]
+        got = passages.similar_runs(own, np.ones(1), 20, 0.8)
+        assert not lengths or max(b - a + 1 for a, b, _ in got) == max(lengths)
+        assert all(b - a >= 19 and share >= 0.8 for a, b, share in got)
+        assert all(x[1] < y[0] for x, y in zip(got, got[1:]))
