@@ -7,7 +7,7 @@ shingle in which no hash is smaller.  The windows are the nodes of a Cartesian
 tree over the hashes, and there are only about ``2 n / least`` of them in ``n``
 words.  Two passages that share most shingles share their smallest one with
 the same probability, so with ``HASHES`` functions a pair at similarity 0.8 is
-missed in 1 of 600 cases, and exact copies never.
+missed in 1 of 625 cases, and exact copies never.
 
 Windows with equal signatures are first joined to the first document that has
 the signature, so a passage in a million documents gives a million rows.  The
@@ -30,7 +30,7 @@ from jobtide.llm.groups import whole_groups
 from jobtide.llm.words import LETTERS_DIGITS, find_words, mix, run_hashes, slices
 from jobtide.session import discard, materialize, ship_package
 
-HASHES = 3
+HASHES = 4
 CHUNK = 128
 _SEEDS = np.random.default_rng(5).integers(1, 2**63, HASHES, dtype=np.uint64)
 

@@ -255,3 +255,17 @@ def test_similar_runs_are_the_longest():
         assert not lengths or max(b - a + 1 for a, b, _ in got) == max(lengths)
         assert all(b - a >= 19 and share >= 0.8 for a, b, share in got)
         assert all(x[1] < y[0] for x, y in zip(got, got[1:]))
+
+
+def test_few_similar_passages_share_no_signature():
+    # Pairs of 46 shingles with 41 in common, a similarity of 0.8.
+    rng = np.random.default_rng(8)
+    n = 5000
+    one = rng.integers(1, 2**63, (n, 46), dtype=np.uint64)
+    two = np.concatenate([one[:, :41], rng.integers(1, 2**63, (n, 5), dtype=np.uint64)], 1)
+    met = np.zeros(n, bool)
+    for seed in passages._SEEDS:
+        first, second = (passages.mix(side.ravel() ^ seed) for side in (one, two))
+        cuts = np.arange(n + 1) * 46
+        met |= first[passages.compact_windows(first, cuts, 46)[2]] == second[passages.compact_windows(second, cuts, 46)[2]]
+    assert (~met).sum() <= n / 300
