@@ -54,6 +54,42 @@ NAMES = [
     ("cc-by", "creative cc", r"(creative commons|cc) (by|attribution)( [1-4] [05])?( licen[sc]e)?"),
     ("cc0", "creative cc cc0", r"(creative commons|cc) (zero|0)( 1 0)?( licen[sc]e)?|cc0( 1 0)?( licen[sc]e)?"),
 ]
+# Short names, with or without a version.
+SHORT = [
+    ("agpl-3.0", "gnu agpl agplv3 agpl3", r"(gnu )?agpl ?(v|version)? ?3( 0)?( only| or later)?"),
+    ("agpl-3.0", "gnu agpl", r"(gnu )?agpl"),
+    ("lgpl-2.1", "gnu lgpl lgplv2 lgpl2", r"(gnu )?lgpl ?(v|version)? ?2( [01])?( only| or later)?"),
+    ("lgpl-3.0", "gnu lgpl lgplv3 lgpl3", r"(gnu )?lgpl ?(v|version)? ?3( 0)?( only| or later)?"),
+    ("lgpl", "gnu lgpl", r"(gnu )?lgpl"),
+    ("gpl-2.0", "gnu gpl gplv2 gpl2", r"(gnu )?gpl ?(v|version)? ?2( 0)?( only| or later)?"),
+    ("gpl-3.0", "gnu gpl gplv3 gpl3", r"(gnu )?gpl ?(v|version)? ?3( 0)?( only| or later)?"),
+    ("gpl", "gnu gpl", r"(gnu )?gpl"),
+    ("apache-2.0", "apache apachev2 apache2", r"apache ?(v|version)? ?2( 0)?"),
+    ("mpl-2.0", "mpl mplv2 mpl2", r"mpl ?(v|version)? ?2( 0)?"),
+    ("mpl-1.1", "mpl mplv1", r"mpl ?(v|version)? ?1 1"),
+    ("epl-2.0", "epl eplv2", r"epl ?(v|version)? ?2( 0)?"),
+    ("epl-1.0", "epl eplv1", r"epl ?(v|version)? ?1( 0)?"),
+    ("cddl", "cddl", r"cddl( 1 [01])?"),
+    ("wtfpl", "wtfpl", r"wtfpl"),
+    ("mit", "mit", r"mit licen[sc]ed"),
+    ("apache", "apache", r"apache licen[sc]ed"),
+    ("bsd", "bsd", r"bsd licen[sc]ed"),
+    ("isc", "isc", r"isc licen[sc]ed"),
+    # The second of two to choose from, as in "Apache-2.0 OR MIT".
+    ("mit", "0", r"0 or mit"),
+]
+# Words that name a license only after a grant.
+BARE = [("mit", r"mit(?! press)"), ("apache", "apache"), ("bsd", "bsd"), ("isc", "isc"), ("zlib", "zlib")]
+# Identifiers that can follow "SPDX-License-Identifier:" besides the short names.
+IDENTIFIERS = [
+    ("mit", "mit"), ("apache-1.1", "apache 1 1"), ("bsd-2-clause", "bsd 2 clause"), ("bsd-3-clause", "bsd 3 clause"),
+    ("bsd-4-clause", "bsd 4 clause"), ("0bsd", "0bsd"), ("isc", "isc"), ("zlib", "zlib"), ("boost", "bsl 1 0"),
+    ("artistic-2.0", "artistic 2 0"), ("artistic", "artistic 1 0"), ("unlicense", "unlicense"),
+    ("eupl", "eupl 1 [0-2]"), ("odbl", "odbl 1 0"), ("ofl", "ofl 1 [01]"), ("gfdl", "gfdl 1 [1-3]( only| or later)?"),
+    ("cc0", "cc0 1 0"), ("cc-by-nc-nd", "cc by nc nd [1-4] [05]"), ("cc-by-nc-sa", "cc by nc sa [1-4] [05]"),
+    ("cc-by-nc", "cc by nc [1-4] [05]"), ("cc-by-nd", "cc by nd [1-4] [05]"), ("cc-by-sa", "cc by sa [1-4] [05]"),
+    ("cc-by", "cc by [1-4] [05]"),
+]
 # How a text grants a license, with its anchor; {} is the license's name.
 GRANTS = [
     ("licensed", r"licensed (to you )?(only )?(under|according to) (the )?(terms of )?(the )?{}"),
@@ -69,6 +105,18 @@ STATEMENTS = [
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
+    # Opening and closing sentences of license texts.
+    ("boost", "permission", r"permission is hereby granted free of charge to any person or organi[sz]ation obtaining a copy"),
+    ("mit", "provided", r"provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability"),
+    ("bsd", "provided", r"provided by the copyright holders? and contributors as is"),
+    ("bsd-3-clause", "neither", r"neither the names? of( \S+){1,16} may be used to endorse or promote products"),
+    ("isc", "disclaims", r"disclaims all warranties with regard to this software"),
+    ("apache-2.0", "except", r"except in compliance with the licen[sc]e"),
+    ("apache-2.0", "distributed", r"distributed on an as is basis without warranties or conditions of any kind"),
+    ("gpl", "everyone", r"everyone is permitted to copy and distribute verbatim copies of this licen[sc]e document"),
+    ("unlicense", "free", r"free and unencumbered software released into the public domain"),
+    ("zlib", "held", r"held liable for any damages arising from the use of this software"),
+    ("zlib", "notice", r"notice may not be removed or altered from any source distribution"),
     ("public-domain", "public", r"public domain (work|software|dedication)"),
     ("public-domain", "dedicated", r"dedicated to the public domain"),
     ("reserved", "all", r"all rights reserved"),
@@ -77,16 +125,25 @@ STATEMENTS = [
 ]
 # Every rule's expression contains one of these.
 KEYWORDS = ["licen", "cc by", "cc 0", "cc0", "cc zero", "creative commons", "bsd 2", "bsd 3", "permission",
-            "redistribution", "public domain", "rights reserved", "copyright", "proprietary"]
+            "redistribution", "public domain", "rights reserved", "copyright", "proprietary", "gpl", "apache", "mpl 1",
+            "mpl 2", "mpl v", "mplv", "mpl2", "epl 1", "epl 2", "epl v", "eplv", "cddl", "wtfpl", "0 or mit",
+            "warranty of any kind", "endorse or promote", "disclaims all", "conditions of any kind", "held liable",
+            "altered from any source",
+            *[f"{before} {name}" for before in ("under", "the", "terms of") for name in ("mit", "bsd", "isc", "zlib")]]
 # No detection is longer than this many words.
 REACH = 32
 
 
 def rules() -> list[tuple[list[str], str, str]]:
-    """``(anchors, label, expression)`` in order: grants first, then statements, then bare names."""
-    found = [([anchor], label, text.format(f"({name})")) for anchor, text in GRANTS for label, _, name in NAMES]
+    """``(anchors, label, expression)`` in order: identifiers, grants, statements, then names by themselves."""
+    names = [(label, name) for label, _, name in NAMES + SHORT[:-1]]
+    found = [(["spdx"], label, f"spdx licen[sc]e identifier ({name})")
+             for label, name in [(label, name) for label, _, name in SHORT[:-1]] + IDENTIFIERS]
+    found += [([anchor], label, text.format(f"({name})")) for anchor, text in GRANTS for label, name in names]
+    found += [([anchor], label, text.format(f"({name})")) for anchor, text in GRANTS if "under" in text
+              for label, name in BARE]
     found += [([anchor], label, text) for label, anchor, text in STATEMENTS]
-    found += [(anchors.split(), label, name) for label, anchors, name in NAMES]
+    found += [(anchors.split(), label, name) for label, anchors, name in NAMES + SHORT]
     return [(anchors, label, f"^(?:{text})(?= |$)") for anchors, label, text in found]
 
 

@@ -269,3 +269,44 @@ def test_few_similar_passages_share_no_signature():
         cuts = np.arange(n + 1) * 46
         met |= first[passages.compact_windows(first, cuts, 46)[2]] == second[passages.compact_windows(second, cuts, 46)[2]]
     assert (~met).sum() <= n / 300
+
+
+def test_short_names_identifiers_and_license_texts(spark):
+    lines = {
+        "AGPLv3": "agpl-3.0", "the AGPL": "agpl-3.0", "LGPL-2.1": "lgpl-2.1", "GNU LGPL v3": "lgpl-3.0", "LGPL": "lgpl",
+        "GNU GPL v2": "gpl-2.0", "GPLv3": "gpl-3.0", "the GPL": "gpl", "Apache 2.0": "apache-2.0", "MPL-2.0": "mpl-2.0",
+        "MPL 1.1": "mpl-1.1", "EPL-2.0": "epl-2.0", "EPL 1.0": "epl-1.0", "CDDL": "cddl", "WTFPL": "wtfpl",
+        "MIT licensed": "mit", "Apache licensed": "apache", "BSD-licensed": "bsd", "ISC licensed": "isc",
+        "licensed under MIT": "mit", "released under the MIT.": "mit", "distributed under BSD": "bsd",
+        "available under Apache": "apache", "licensed under ISC": "isc", "released under the terms of zlib": "zlib",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy": "boost",
+        'provided "as is", without warranty of any kind, express or implied, including but not limited to the '
+        "warranties of merchantability": "mit",
+        'is provided by the copyright holders and contributors "as is"': "bsd",
+        "Neither the name of the company nor the names of its contributors may be used to endorse or promote products":
+            "bsd-3-clause",
+        "The author disclaims all warranties with regard to this software": "isc",
+        "not use this file except in compliance with the License": "apache-2.0",
+        'distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND': "apache-2.0",
+        "Everyone is permitted to copy and distribute verbatim copies of this license document": "gpl",
+        "This is free and unencumbered software released into the public domain": "unlicense",
+        "be held liable for any damages arising from the use of this software": "zlib",
+        "This notice may not be removed or altered from any source distribution": "zlib",
+        "published under the MIT Press imprint": None, "a simple example": None,
+    }
+    identifiers = {
+        "Apache-2.0": "apache-2.0", "GPL-2.0-or-later": "gpl-2.0", "GPL-3.0-only": "gpl-3.0", "LGPL-2.1": "lgpl-2.1",
+        "LGPL-3.0": "lgpl-3.0", "AGPL-3.0": "agpl-3.0", "MPL-2.0": "mpl-2.0", "EPL-2.0": "epl-2.0", "MIT": "mit",
+        "Apache-1.1": "apache-1.1", "BSD-2-Clause": "bsd-2-clause", "BSD-3-Clause": "bsd-3-clause",
+        "BSD-4-Clause": "bsd-4-clause", "0BSD": "0bsd", "ISC": "isc", "Zlib": "zlib", "BSL-1.0": "boost",
+        "Artistic-2.0": "artistic-2.0", "Artistic-1.0": "artistic", "Unlicense": "unlicense", "EUPL-1.2": "eupl",
+        "ODbL-1.0": "odbl", "OFL-1.1": "ofl", "GFDL-1.3-only": "gfdl", "CC0-1.0": "cc0", "CC-BY-NC-ND-4.0": "cc-by-nc-nd",
+        "CC-BY-NC-SA-4.0": "cc-by-nc-sa", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-ND-4.0": "cc-by-nd",
+        "CC-BY-SA-4.0": "cc-by-sa", "CC-BY-4.0": "cc-by",
+    }
+    lines |= {f"SPDX-License-Identifier: {name}": label for name, label in identifiers.items()}
+    docs = spark.createDataFrame([(text, text) for text in lines], "doc_id string, text string")
+    got = {r["doc_id"]: [hit["label"] for hit in r["hits"]] for r in licenses.find_licenses(docs, {"no such": "x"}).collect()}
+    assert got == {text: [label] if label else [] for text, label in lines.items()}
+    both = spark.createDataFrame([(1, "SPDX-License-Identifier: Apache-2.0 OR MIT")], "doc_id int, text string")
+    assert [hit["label"] for hit in licenses.find_licenses(both, {"no such": "x"}).first()["hits"]] == ["apache-2.0", "mit"]
