@@ -154,5 +154,10 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep=("do
 
 
 def without_unknown(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text is in a language the model can name, with all their columns."""
+    """The rows of ``docs`` whose text is in a language the model can name, with all their columns.
+
+    A model that knows no language cannot tell texts apart, so all with a letter stay.
+    """
+    if not model.languages:
+        return docs.filter(docs[text].rlike(r"\p{L}"))
     return predict(docs, model, text, docs.columns).filter(F.col("lang_pred") != UNKNOWN).select("row.*")

@@ -14,6 +14,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from jobtide.llm import (decontaminate, language, licenses, maxent, mixing, passages, sharding, simhash, tokens,
                          vectors)
@@ -310,3 +311,10 @@ def test_short_names_identifiers_and_license_texts(spark):
     assert got == {text: [label] if label else [] for text, label in lines.items()}
     both = spark.createDataFrame([(1, "SPDX-License-Identifier: Apache-2.0 OR MIT")], "doc_id int, text string")
     assert [hit["label"] for hit in licenses.find_licenses(both, {"no such": "x"}).first()["hits"]] == ["apache-2.0", "mit"]
+
+
+def test_without_labels_only_texts_without_letters_go(docs, rows):
+    model = language.fit(docs.withColumn("lang", F.lit(None).cast("string")))
+    got = language.without_unknown(docs, model)
+    want = [row[0] for row in rows if any(char.isalpha() for char in row[1] or "")]
+    assert sorted(r["doc_id"] for r in got.collect()) == sorted(want) and got.columns == docs.columns
