@@ -180,11 +180,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def one_per_group(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``docs`` without near duplicates: of each group the row with the smallest key stays.
 
-    Rows that share the key of the row that stays count as copies of it, and
-    one of them is returned.  Rows without a key cannot be told apart from
-    each other and all stay.
+    Rows are told apart by a number of their own, so unrelated texts with one
+    key all stay, and copies without a key are copies like any other.  A row
+    without a key only stays if its group has none with one.
     """
-    groups = near_duplicate_groups(docs.filter(docs[key].isNotNull()), key, **options)
-    stay = groups.filter(F.col(key) == F.col("component_id")).select(key)
-    kept = docs.join(stay.distinct(), key, "left_semi").dropDuplicates([key])
-    return kept.select(*docs.columns).unionByName(docs.filter(docs[key].isNull()))
+    # Written, because the numbers would change if the rows were read again.
+    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    ranked = numbered.withColumn("_rank", F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "_row"))
+    groups = near_duplicate_groups(ranked, "_rank", **options)
+    stay = groups.filter(F.col("_rank") == F.col("component_id")).select("_rank._row")
+    return numbered.join(stay, "_row", "left_semi").select(*docs.columns)

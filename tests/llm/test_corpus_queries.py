@@ -318,3 +318,10 @@ def test_without_labels_only_texts_without_letters_go(docs, rows):
     got = language.without_unknown(docs, model)
     want = [row[0] for row in rows if any(char.isalpha() for char in row[1] or "")]
     assert sorted(r["doc_id"] for r in got.collect()) == sorted(want) and got.columns == docs.columns
+
+
+def test_one_per_group_tells_rows_apart_without_keys(spark):
+    one, two, three = (invented(seed, 80) for seed in (80, 81, 82))
+    rows = [(1, one), (1, two), (None, three), (None, three), (None, two), (2, one)]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == sorted([(1, one), (1, two), (0, three)])
