@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.llm import decontaminate, language, licenses, maxent, mixing, passages, sharding, simhash, tokens, vectors
+from jobtide.llm import (collocations, copies, decontaminate, language, licenses, maxent, mixing, negatives, passages,
+                         sharding, simhash, tokens, vectors)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -113,3 +114,27 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one."""
     return passages.shared_passages(table(spark, data_dir, "documents")).withColumnRenamed("source", "source_doc_id")
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The document that stays of each set of equal texts, for every document."""
+    docs = table(spark, data_dir, "documents")
+    digest = F.sha2(copies.one_spaced(docs["text"]), 256)
+    return copies.find_copies(docs, carry={"text_sha256": digest})
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the most similar rows of other labels that stay well below its positives.
+
+    Every seventh row has its label moved on by one, so that labels and
+    neighbourhoods disagree as they do in mined data.
+    """
+    rows = table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    found = negatives.mine(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words stand together most above chance."""
+    return collocations.best_phrases(table(spark, data_dir, "documents"))
