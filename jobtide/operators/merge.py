@@ -34,8 +34,19 @@ def single_object(text: Column) -> Column:
     return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
+# What strict JSON allows, whatever the session's settings are.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(line: Column) -> Column:
-    return single_object(line).isNotNull()
+    """Whether ``line`` is one JSON object and nothing else; repeated keys are allowed.
+
+    As in ``single_object``, a digest behind the line tells whether it ends where
+    its first value ends.
+    """
+    digest = F.sha2(line, 256)
+    both = F.from_json(F.concat(F.lit("["), line, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT_JSON)
+    return F.coalesce(line.rlike(r"^[ \t\r\n]*\{") & (F.size(both) == 2) & (F.get(both, F.lit(1)) == digest), F.lit(False))
 
 
 def file_health(lines: DataFrame) -> DataFrame:
@@ -76,7 +87,7 @@ def scan_shards(lines: DataFrame, fail_on_bad_canonical: bool = False) -> DataFr
     good = health.filter(~F.col("bad")).select("file_name")
     ranks = source_ranks(lines)
     rows = parse_listing_lines(lines.join(good, "file_name", "left_semi"))
-    return rows.join(F.broadcast(ranks), "file_name").select(
+    return rows.join(ranks, "file_name").select(
         "source_rank", "file_name", "line_no", *schemas.LISTING_COLUMNS
     )
 
@@ -101,9 +112,17 @@ def union_profile(scanned: DataFrame, health: DataFrame, ranks: DataFrame) -> Da
     )
 
 
-def first_per_url(scanned: DataFrame) -> DataFrame:
-    """The first row per ``job_url`` by source rank and line; nulls are one group."""
-    return keep_first(scanned, ["job_url"], ["source_rank", "line_no"])
+def first_per_url(scanned: DataFrame, collected: DataFrame | None = None) -> DataFrame:
+    """The first row per ``job_url`` by source rank and line; nulls are one group.
+
+    ``collected`` listings (with ``shard``, ``start`` and ``card_pos``) follow
+    after all files, by shard, unit and place on the page.
+    """
+    if collected is None:
+        return keep_first(scanned, ["job_url"], ["source_rank", "line_no"])
+    places = ["line_no", "shard", "country", "category", "keyword", "start", "card_pos"]
+    both = scanned.unionByName(collected, allowMissingColumns=True)
+    return keep_first(both, ["job_url"], [F.col("source_rank").asc_nulls_last(), *places])
 
 
 def canonical_order(survivors: DataFrame) -> DataFrame:
@@ -112,10 +131,10 @@ def canonical_order(survivors: DataFrame) -> DataFrame:
     return global_rank(survivors, order, "rank")
 
 
-def merge(lines: DataFrame, fail_on_bad_canonical: bool = True) -> DataFrame:
+def merge(lines: DataFrame, fail_on_bad_canonical: bool = True, collected: DataFrame | None = None) -> DataFrame:
     """The canonical dataset: first row per URL, ranked in canonical order."""
     scanned = scan_shards(lines, fail_on_bad_canonical)
-    return canonical_order(first_per_url(scanned))
+    return canonical_order(first_per_url(scanned, collected))
 
 
 def delta(scanned: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from jobtide.operators.extract import required_present
 from jobtide.operators.ingest import ListingPipeline
 from jobtide.operators.ranking import running_max_before
 from jobtide.plans.listings import posting_survivors
+from jobtide.session import materialize
 from jobtide.sources.tables import Catalog
 
 UNIT = pages.UNIT
@@ -239,12 +240,15 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("value")
     ).select(F.lit("rows_saved").alias("metric"), "subject", "value")
     lines = cat.shard_lines
-    scanned = mg.scan_shards(lines).groupBy("file_name").agg(F.count("*").alias("_n"))
+    rows = materialize(
+        mg.scan_shards(lines).select("source_rank", "file_name", "line_no", "job_url"), "scanned-lines"
+    )
+    scanned = rows.groupBy("file_name").agg(F.count("*").alias("_n"))
     loaded = lines.select("file_name").distinct().join(scanned, "file_name", "left").select(
         F.lit("rows_loaded").alias("metric"), F.col("file_name").alias("subject"),
         F.coalesce("_n", F.lit(0)).alias("value"),
     )
-    merged = mg.first_per_url(mg.scan_shards(lines)).agg(F.count("*").alias("value")).select(
+    merged = mg.first_per_url(rows).agg(F.count("*").alias("value")).select(
         F.lit("unique_merged").alias("metric"), F.lit(None).cast("string").alias("subject"), "value"
     )
     return total.unionByName(saved).unionByName(loaded).unionByName(merged).withColumn(
@@ -281,30 +285,26 @@ def amount_value(part: F.Column) -> F.Column:
     return F.when(suffix != "", value * 1000).otherwise(value)
 
 
+def annual_pay(text: F.Column) -> F.Column:
+    """``struct<currency, period, yearly_min, yearly_max>`` of a salary text, null if it has no range.
+
+    Hourly pay counts 2080 hours a year and monthly pay 12 months.
+    """
+    period = pay_period(text)
+    factor = F.when(period == "hour", HOURS_PER_YEAR).when(period == "month", MONTHS_PER_YEAR).otherwise(1)
+    low, high = (amount_value(F.get(F.split(text, "-"), i)) * factor for i in (0, 1))
+    salary = parse_salary(text)
+    return F.when(salary.isNotNull(), F.struct(
+        salary["currency"].alias("currency"), period.alias("period"), low.alias("yearly_min"), high.alias("yearly_max")
+    ))
+
+
 def pay_period_annualize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card salary ranges converted to yearly amounts by their stated period.
 
-    Amounts keep decimals, dot or comma grouping and K suffixes; hourly pay
-    counts 2080 hours a year and monthly pay 12 months.  The currency follows
-    the card salary rules.  One row per valid card with a parsed salary.
+    Amounts keep decimals, dot or comma grouping and K suffixes.  The currency
+    follows the card salary rules.  One row per valid card with a parsed salary.
     """
     valid = required_present(pages.listing_cards(Catalog(spark, data_dir).search_captures))
-    cards = valid.withColumn("salary", parse_salary(F.col("salary_text"))).filter(
-        F.col("salary").isNotNull()
-    )
-    parts = F.split(F.col("salary_text"), "-")
-    period = pay_period(F.col("salary_text"))
-    factor = (
-        F.when(period == "hour", F.lit(HOURS_PER_YEAR))
-        .when(period == "month", F.lit(MONTHS_PER_YEAR))
-        .otherwise(F.lit(1))
-    )
-    lo = amount_value(F.get(parts, 0))
-    hi = amount_value(F.get(parts, 1))
-    return cards.select(
-        "capture_id", "card_pos", "salary_text",
-        F.col("salary.currency").alias("currency"),
-        period.alias("period"),
-        (lo * factor).alias("yearly_min"),
-        (hi * factor).alias("yearly_max"),
-    )
+    paid = valid.withColumn("_pay", annual_pay(F.col("salary_text"))).filter(F.col("_pay").isNotNull())
+    return paid.select("capture_id", "card_pos", "salary_text", "_pay.*")

@@ -73,7 +73,7 @@ def run_collect(spark: SparkSession, data_dir: str, out_dir: str, run_id: int,
     _write_run(dropped, f"{out}/quarantine/cards", run_id)
 
     rows = materialize(pipe.ingest(), "collected")
-    listing = rows.select("shard", *schemas.LISTING_COLUMNS)
+    listing = rows.select(*schemas.LISTING_COLUMNS, *schemas.PLACE.fieldNames())
     _write_run(listing, f"{out}/shards/jsonl", run_id, ("run_id", "shard"), "json")
     _write_run(files.flat_salary(listing, keep=("shard",)), f"{out}/shards/csv", run_id, ("run_id", "shard"), "csv")
 
@@ -94,17 +94,18 @@ def run_merge(spark: SparkSession, data_dir: str, out_root: str,
     """Publish a new canonical version; returns its id and the skipped files.
 
     Once a version is published under ``out_root`` it takes the place of the
-    canonical file of ``data_dir``.  ``collected_dir`` is the output folder
-    of collect runs, whose shards are merged too.
+    canonical file of ``data_dir``.  ``collected_dir`` is the output folder of
+    collect runs; the listings of all its shards follow after the files.
     """
     lines = Catalog(spark, data_dir).shard_lines
     if files.current_version(spark, out_root) is not None:
         lines = lines.filter(F.col("file_name") != mg.CANONICAL_FILE).unionByName(
             files.read_published_lines(spark, out_root, mg.CANONICAL_FILE)
         )
+    collected = None
     if collected_dir is not None and has_data(spark, f"{collected_dir}/shards/jsonl"):
-        lines = lines.unionByName(files.read_shard_lines(spark, f"{collected_dir}/shards/jsonl"))
+        collected = files.read_collected(spark, f"{collected_dir}/shards/jsonl")
     health = mg.file_health(lines)
-    merged = mg.merge(lines, fail_on_bad_canonical=True)
+    merged = mg.merge(lines, fail_on_bad_canonical=True, collected=collected)
     version = files.publish_version(spark, merged, out_root)
     return version, health.filter("bad").select("file_name", "lines", "bad_lines")

@@ -238,6 +238,25 @@ def title_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_categories(model, unmatched)
 
 
+def title_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the shares of its titles that reach one of its jobs by name, by alias or by the model only."""
+    cat = Catalog(spark, data_dir)
+    titles = materialize(
+        pages.provenance_listings(cat.search_captures).select("category", "job_title").distinct(), "category-titles"
+    )
+    matched = materialize(match_titles(titles.select("job_title").distinct(), cat.job_taxonomy), "matched-titles")
+    own = matched.groupBy("category", "job_title").agg(F.max("via").alias("via"))  # 'name' comes after 'alias'
+    labelled, unmatched = title_training_set(spark, data_dir)
+    placed = predict_categories(title_model(training_rows(spark, data_dir, labelled)), unmatched)
+    placed = placed.select("category", "job_title", F.lit("model").alias("_placed"))
+    reached = titles.join(own, ["category", "job_title"], "left").join(placed, ["category", "job_title"], "left")
+    how = F.coalesce("via", "_placed", F.lit("none"))
+    share = {"by_name": "name", "by_alias": "alias", "by_model": "model", "unreached": "none"}
+    return reached.groupBy("category").agg(
+        F.count("*").alias("titles"), *[F.avg((how == kind).cast("double")).alias(name) for name, kind in share.items()]
+    )
+
+
 def implied_categories(spark: SparkSession, data_dir: str, titles: DataFrame) -> DataFrame:
     """``job_title, category`` for titles that contain, as whole words, the
     names or aliases of jobs of exactly one category.

@@ -92,6 +92,13 @@ LISTING = T.StructType([
 ])
 LISTING_COLUMNS = [f.name for f in LISTING.fields]
 
+# Where a collected listing comes from: its shard, and its place in the search.
+PLACE = T.StructType([
+    T.StructField("shard", T.StringType()),
+    T.StructField("start", T.LongType()),
+    T.StructField("card_pos", T.IntegerType()),
+])
+
 # Cards as the search-page extractor emits them: raw strings, no parsing.
 CARDS = T.StructType([
     T.StructField("capture_id", T.LongType()),

@@ -9,7 +9,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _PACKAGE_DIR = os.path.dirname(os.path.abspath(__file__))
 _shipped: set = set()
@@ -125,3 +125,10 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return files.exists(folder) and any(
         not status.getPath().getName().startswith(("_", ".")) for status in files.listStatus(folder)
     )
+
+
+def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``; empty as long as nothing was written there."""
+    if has_data(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)

@@ -40,11 +40,30 @@ from jobtide.operators import cursors, details, pages
 from jobtide.operators.dedup import keep_first
 from jobtide.operators.extract import extract_cards, required_present
 from jobtide.operators.ingest import INGEST_COLUMNS, ListingPipeline
-from jobtide.session import materialize
+from jobtide.session import materialize, read_stored
 
 UNIT = pages.UNIT
 BUCKETS = 64
 
+# The stored tables.  Their schemas are declared because a stream may begin with
+# captures that hold nothing to store, and an empty table has no files to read them from.
+_UNIT = "country string, category string, keyword string"
+STORED = {
+    "requests": f"{_UNIT}, start bigint, bucket int, batch_id bigint",
+    "cards": (
+        "capture_id bigint, card_pos int, job_title string, company_name string, location string, "
+        "salary_text string, job_url string, posted_date string, has_link boolean, device_id string, "
+        f"{_UNIT}, start bigint, fetched_at timestamp, _copy bigint, bucket int, batch_id bigint"
+    ),
+    "listings": (
+        f"shard string, {_UNIT}, job_title string, company_name string, location string, "
+        "salary struct<min_amount:bigint,max_amount:bigint,currency:string>, job_url string, posted_date string, "
+        "description string, start bigint, card_pos int, next_start bigint, batch_id bigint"
+    ),
+    "cursors": f"{_UNIT}, next_start bigint, batch_id bigint",
+    "pay": f"{_UNIT}, currency string, listings bigint, low bigint, high bigint, batch_id bigint",
+}
+
 
 def unit_bucket(buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in UNIT]), F.lit(buckets)).cast("int")
@@ -113,6 +132,9 @@ class CaptureStreamJob:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def stored(self, name: str) -> DataFrame:
+        return read_stored(self.spark, self.path(name), STORED[name])
+
     # -- the stream ----------------------------------------------------------
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
         writer = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
@@ -126,9 +148,7 @@ class CaptureStreamJob:
         write_partitions(batch.select(*pages.REQUEST).distinct().select("*", bucket, this_batch),
                          self.path("requests"))
 
-        requests = self.spark.read.schema(
-            "country string, category string, keyword string, start bigint, bucket int, batch_id bigint"
-        ).parquet(self.path("requests"))
+        requests = self.stored("requests")
         units = requests.filter(F.col("batch_id") == batch_id).select(*UNIT, "bucket").distinct()
         touched = [r.bucket for r in units.select("bucket").distinct().collect()]
         if not touched:
@@ -136,7 +156,7 @@ class CaptureStreamJob:
         # The buckets pick the files, the semi-join the units of this batch.
         seen = F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)
         mine = requests.filter(seen).join(units, UNIT, "left_semi").select(*pages.REQUEST).distinct()
-        cards = self.spark.read.parquet(self.path("cards")).filter(seen).join(units, UNIT, "left_semi").drop("bucket")
+        cards = self.stored("cards").filter(seen).join(units, UNIT, "left_semi").drop("bucket")
         pipe = _StoredPipeline(cards, mine, self.detail, self.cursor_events)
         if "ingest" in self.views:
             self._write_listings(pipe, this_batch)
@@ -168,12 +188,12 @@ class CaptureStreamJob:
 
     # -- results -------------------------------------------------------------
     def ingest_result(self) -> DataFrame:
-        latest = _latest(self.spark.read.parquet(self.path("cursors")))
-        rows = self.spark.read.parquet(self.path("listings"))
+        latest = _latest(self.stored("cursors"))
+        rows = self.stored("listings")
         return rows.join(latest, UNIT + ["batch_id"], "left_semi").select(*INGEST_COLUMNS)
 
     def pay_result(self) -> DataFrame:
-        rows = self.spark.read.parquet(self.path("pay"))
+        rows = self.stored("pay")
         current = rows.join(_latest(rows), UNIT + ["batch_id"], "left_semi")
         return current.filter(F.col("listings").isNotNull()).groupBy("currency").agg(
             F.sum("listings").cast("bigint").alias("listings"),

@@ -20,11 +20,25 @@ from jobtide import schemas
 from jobtide.operators import details
 from jobtide.operators.dedup import keep_first
 from jobtide.streaming.captures import write_partitions
-from jobtide.session import has_data
+from jobtide.session import read_stored
 
 BUCKETS = 64
 LISTING_COLUMNS = ["capture_id", "card_pos", "job_url", "description", "salary"]
 
+_LISTING = (
+    "capture_id bigint, card_pos int, job_url string, description string, "
+    "salary struct<min_amount:bigint,max_amount:bigint,currency:string>, bucket int"
+)
+# Declared, because the first captures may hold nothing to store.
+STORED = {
+    "listings": _LISTING,
+    "updates": f"{_LISTING}, batch_id bigint",
+    "details": (
+        "capture_id bigint, job_url string, fetched_at timestamp, description string, salary_text string, "
+        "ld_json array<string>, criteria array<struct<criterion:string,value:string>>, bucket int, batch_id bigint"
+    ),
+}
+
 
 def url_bucket(buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64("job_url"), F.lit(buckets)).cast("int")
@@ -46,6 +60,9 @@ class LateDetailUpdate:
     def path(self, name):
         return f"{self.root}/{name}"
 
+    def stored(self, name) -> DataFrame:
+        return read_stored(self.spark, self.path(name), STORED[name])
+
     def write_listings(self, listings: DataFrame) -> None:
         """The first write: listings with their card values only."""
         rows = listings.select(*LISTING_COLUMNS).withColumn("bucket", url_bucket(self.buckets))
@@ -61,13 +78,13 @@ class LateDetailUpdate:
         if not touched:
             return
         in_touched = F.col("bucket").isin(touched)
-        stored = self.spark.read.parquet(self.path("details")).filter(
+        stored = self.stored("details").filter(
             in_touched & (F.col("batch_id") <= batch_id)
         )
         chosen = keep_first(stored, ["job_url"], ["fetched_at", "capture_id"])
         detail = details.detail_listing(chosen)
         urls = fields.select("job_url").distinct()
-        base = self.spark.read.parquet(self.path("listings")).filter(in_touched)
+        base = self.stored("listings").filter(in_touched)
         affected = base.join(urls, "job_url", "left_semi")
         enriched = details.enrich(affected.drop("bucket"), detail).select(*LISTING_COLUMNS)
         write_partitions(
@@ -84,11 +101,8 @@ class LateDetailUpdate:
         )
 
     def result(self) -> DataFrame:
-        base = self.spark.read.parquet(self.path("listings"))
-        if not has_data(self.spark, self.path("updates")):
-            return base.select(*LISTING_COLUMNS, F.lit(False).alias("updated"))
-        ups = self.spark.read.parquet(self.path("updates"))
-        latest = keep_first(ups, ["capture_id", "card_pos"], [F.col("batch_id").desc()]).select(
+        base = self.stored("listings")
+        latest = keep_first(self.stored("updates"), ["capture_id", "card_pos"], [F.col("batch_id").desc()]).select(
             "capture_id", "card_pos",
             F.col("description").alias("_desc"), F.col("salary").alias("_salary"), F.lit(True).alias("_u"),
         )

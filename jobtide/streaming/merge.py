@@ -13,13 +13,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobtide import schemas
 from jobtide.operators import merge as mg
 from jobtide.operators.dedup import keep_first
-from jobtide.session import has_data
+from jobtide.session import read_stored
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
+ROWS = T.StructType([
+    *schemas.SHARD_LINES.fields[:2], *schemas.LISTING.fields, T.StructField("batch_id", T.LongType()),
+])
+VERSIONS = T.StructType([*ROWS.fields[:-1], T.StructField("rank", T.LongType()), T.StructField("v", T.LongType())])
 
 
 class IncrementalMerge:
@@ -34,9 +39,8 @@ class IncrementalMerge:
         self.spark = spark
         self.root = state_dir.rstrip("/")
 
-    def _published(self) -> DataFrame | None:
-        path = f"{self.root}/rows"
-        return self.spark.read.parquet(path) if has_data(self.spark, path) else None
+    def _published(self) -> DataFrame:
+        return read_stored(self.spark, f"{self.root}/rows", ROWS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(*LINE_COLUMNS).dropDuplicates(["file_name", "line_no"]).checkpoint()
@@ -48,17 +52,14 @@ class IncrementalMerge:
         rows = mg.parse_listing_lines(lines.join(good, "file_name", "left_semi"))
         source_order = [(F.col("file_name") != mg.CANONICAL_FILE), F.col("file_name"), F.col("line_no")]
         first = keep_first(rows, ["job_url"], source_order)
-        published = self._published()
-        new = first
-        if published is not None:
-            earlier = published.filter(F.col("batch_id") < batch_id).select(F.col("job_url").alias("_u"))
-            new = first.join(earlier, first["job_url"].eqNullSafe(earlier["_u"]), "left_anti")
+        earlier = self._published().filter(F.col("batch_id") < batch_id).select(F.col("job_url").alias("_u"))
+        new = first.join(earlier, first["job_url"].eqNullSafe(earlier["_u"]), "left_anti")
         (
             new.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id").parquet(f"{self.root}/rows")
         )
-        current = self.spark.read.parquet(f"{self.root}/rows").filter(F.col("batch_id") <= batch_id)
+        current = self._published().filter(F.col("batch_id") <= batch_id)
         ranked = mg.canonical_order(current.drop("batch_id"))
         ranked.write.mode("overwrite").parquet(f"{self.root}/versions/v={batch_id:012d}")
 
@@ -71,7 +72,7 @@ class IncrementalMerge:
         )
 
     def result(self) -> DataFrame:
-        versions = self.spark.read.parquet(f"{self.root}/versions")
+        versions = read_stored(self.spark, f"{self.root}/versions", VERSIONS)
         last = versions.agg(F.max("v")).first()[0]
         return versions.filter(F.col("v") == last).drop("v")
 

@@ -14,23 +14,12 @@ from jobtide.plans import analytics, details, listings, progress
 from jobtide.session import scratch_path
 from jobtide.streaming.captures import CaptureStreamJob
 
+from helpers import at, card
+
 UNIT = ("Borduria", "Core", "Dev")
 ONE, TWO, THREE = "https://jobs.test/1?x=1", "https://jobs.test/2", "https://jobs.test/3#top"
 
 
-def at(hour):
-    return dt.datetime(2026, 4, 9, hour, tzinfo=dt.timezone.utc)
-
-
-def card(title, company, city, pay, url, date):
-    heading = "" if title is None else f'<h3 class="base-search-card__title">{title}</h3>'
-    salary = "" if pay is None else f'<span class="job-search-card__salary-info">{pay}</span>'
-    day = "" if date is None else f'<time class="job-search-card__listdate" datetime="{date}"></time>'
-    return (f'<div class="job-search-card"><a class="base-card__full-link" href="{url}"></a>{heading}'
-            f'<h4 class="base-search-card__subtitle">{company}</h4>'
-            f'<span class="job-search-card__location">{city}</span>{salary}{day}</div>')
-
-
 ENGINEER = card("Data Engineer", "Acme", "Oslo", "$10 - $20", ONE, "2026-04-01")
 PAGES = [
     (1, "dev1", *UNIT, 0, 200, ENGINEER + card(None, "Acme", "Oslo", None, TWO, None), at(1)),
