@@ -5,19 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.operators.merge import single_object
 from jobtide.functions.salary import parse_salary
+from jobtide.operators import keyfilter
 from jobtide.operators.dedup import keep_first
 from jobtide.operators.extract import DetailSelectors, extract_details
+from jobtide.operators.merge import single_object
 from jobtide.operators.pages import is_usable
+from jobtide.session import materialize
+
+
+def of_listings(captures: DataFrame, listings: DataFrame) -> DataFrame:
+    """Detail captures that may belong to a ``job_url`` of ``listings``; the others need no parsing.
+
+    The URLs become a bitmap of bounded size, so page bodies are not moved.  A
+    few captures of other URLs pass by chance and find no listing to join.
+    """
+    urls = materialize(keyfilter.bitmap(listings, F.col("job_url")), "listed-urls")
+    return keyfilter.flag_possible(captures, urls, "_listed", F.col("job_url")).filter("_listed").drop("_listed")
 
 
 def chosen_details(details: DataFrame, selectors: DetailSelectors = DetailSelectors()) -> DataFrame:
     """Extracted fields of the chosen capture of every detail URL.
 
-    The choice is made on narrow columns (no body) and the chosen captures
-    are then extracted where they lie: the semi-join moves ids, not pages.
-    Returns ``job_url, capture_id`` plus the raw fields of ``schemas.DETAILS``.
+    Pages are extracted where they lie, and the choice is made on narrow columns
+    (no body).  Returns ``job_url, capture_id`` plus the raw fields of
+    ``schemas.DETAILS``.
     """
     narrow = details.filter(is_usable()).select("capture_id", "job_url", "fetched_at")
     choice = keep_first(narrow, ["job_url"], ["fetched_at", "capture_id"])

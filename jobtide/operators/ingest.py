@@ -106,7 +106,9 @@ class ListingPipeline:
     # -- details -------------------------------------------------------------
     @cached_property
     def chosen_details(self) -> DataFrame:
-        return materialize(details.chosen_details(self.detail_captures, self.detail_selectors), "details")
+        """Details of listed URLs only; pages of other URLs are not parsed."""
+        listed = details.of_listings(self.detail_captures, self.listings)
+        return materialize(details.chosen_details(listed, self.detail_selectors), "details")
 
     @cached_property
     def detail(self) -> DataFrame:

@@ -11,6 +11,7 @@ import statistics
 import pytest
 
 from jobtide import schemas
+from jobtide.operators import details
 from jobtide.plans import descriptions, market, postings, requests
 from jobtide.session import scratch_path
 
@@ -162,6 +163,12 @@ def test_requested_runs_equal_one_run_after_another(spark, folder):
     assert {row.run_id for row in again.collect()} == {4, 5}
 
 
+def test_details_of_other_urls_are_not_read(spark, folder):
+    captures = spark.createDataFrame(TABLES["detail_captures"], schemas.DETAIL_CAPTURES)
+    listed = spark.createDataFrame([(ONE,), (TWO,), (None,)], "job_url string")
+    assert rows(details.of_listings(captures, listed), "job_url") == [(ONE,), (TWO,)]
+
+
 def test_taxonomy_from_a_json_file(spark):
     from jobtide.sources.taxonomy import read_taxonomy_file
 
