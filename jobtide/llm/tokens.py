@@ -10,9 +10,9 @@ the number of tokens, so counting is a table lookup per character.
 
 States are compiled when a text first reaches them and kept for the life of
 the Python worker.  No vocabulary entry goes on past the end of a word, so
-every word is a chunk that starts in the initial state whatever came before:
-all words of a batch run in step, one character at a time, and a prefix sum
-over their counts gives the count of each text.
+every word starts in the initial state whatever came before: all words of a
+batch run in step, one character at a time.  Long words are cut into chunks,
+whose state maps are composed.  A prefix sum gives the count of each text.
 """
 
 from __future__ import annotations
@@ -27,9 +27,13 @@ from jobtide.llm.rows import per_text
 from jobtide.llm.words import slices, sums_by_text
 
 SPACE = "▁"
-# A table beyond this many cells is dropped and compiled anew, which bounds memory.
-TABLE_CELLS = 25_000_000
-_CODES = 0x110000
+# Beyond this many states all are dropped and compiled anew, which bounds memory.
+STATES = 200_000
+# Words are run in chunks of this many characters, and so many words at a time.
+CHUNK, WORDS = 256, 100_000
+_CODES, _CODE_BITS = 0x110000, 21
+# Transitions are looked up in a table of fixed size first, 64 MB in all.
+_TABLE_BITS = 22
 _EMIT_BITS, _EMIT_ZERO = 6, 32
 
 
@@ -42,7 +46,6 @@ class Transducer:
         # Of every code point whether the vocabulary uses it.
         self.known = np.zeros(_CODES, bool)
         self.known[[ord(char) for char in set("".join(scores))]] = True
-        self.adjacent, self.needed = {}, {}
         self.clear()
 
     def clear(self) -> None:
@@ -50,9 +53,9 @@ class Transducer:
         # A state lists (characters since the position, last token before it, tokens since).
         self.states = [(("", "", 0),)]
         self.numbers = {self.states[0]: 0}
-        self.columns = np.zeros(_CODES, np.int16)
-        self.letters = [None]
-        self.table = np.full((8192, 64), -1, np.int32)
+        self.adjacent, self.needed, self.compiled = {}, {}, {}
+        self.cells = np.full(1 << _TABLE_BITS, -1, np.int64)
+        self.packed = np.zeros(1 << _TABLE_BITS, np.int64)
 
     def may_follow(self, left: str, right: str) -> bool:
         """Whether merging ``left + right`` from single characters ends in these two tokens."""
@@ -97,51 +100,72 @@ class Transducer:
         if number is None:
             number = self.numbers[after] = len(self.states)
             self.states.append(after)
-            if number == len(self.table):
-                self.table = np.vstack([self.table, np.full_like(self.table[:8192], -1)])
         return (number << _EMIT_BITS) | (change + _EMIT_ZERO)
 
-    def columns_of(self, codes: np.ndarray) -> np.ndarray:
-        """Table columns of characters, with new ones for those not seen before."""
-        found = self.columns[codes]
-        new = np.unique(codes[found == 0])
-        if len(new):
-            if len(self.letters) + len(new) > self.table.shape[1]:
-                wide = np.full((len(self.table), len(self.letters) + len(new) + 16), -1, np.int32)
-                wide[:, : self.table.shape[1]] = self.table
-                self.table = wide
-            for code in new.tolist():
-                self.columns[code] = len(self.letters)
-                self.letters.append(chr(code))
-            found = self.columns[codes]
-        return found
+    def transition(self, cell: int) -> int:
+        """The compiled transition of a state and a character, packed into ``cell``."""
+        known = self.compiled.get(cell)
+        if known is None:
+            known = self.compile(cell >> _CODE_BITS, chr(cell & ((1 << _CODE_BITS) - 1)))
+            self.compiled[cell] = known
+        return known
 
-    def count(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Number of tokens of each word ``codes[start:end]``."""
-        if self.table.size > TABLE_CELLS:
-            self.clear()
-        columns = self.columns_of(codes)
-        # Longest first: the words still running are always a leading part.
-        order = np.argsort(starts - ends, kind="stable")
-        first, length = starts[order], (ends - starts)[order]
-        state, total = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+    def step(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """Packed transitions from ``states`` by the characters ``codes``."""
+        cells = states << _CODE_BITS | codes
+        # Spread over the table by multiplication; a later transition takes the place of an earlier one.
+        places = (cells.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        packed = self.packed[places]
+        missing = np.flatnonzero(self.cells[places] != cells)
+        if len(missing):
+            new, at = np.unique(cells[missing], return_inverse=True)
+            packed[missing] = np.array([self.transition(cell) for cell in new.tolist()], np.int64)[at]
+            self.cells[places[missing]], self.packed[places[missing]] = cells[missing], packed[missing]
+        return packed
+
+    def run(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entry: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray]:
+        """Last state and number of tokens of each run of characters, started in state ``entry``."""
+        # Longest first: those still running are always a leading part.
+        order = np.argsort(-lengths, kind="stable")
+        first, length, state = starts[order], lengths[order], entry[order]
+        total = np.zeros(len(order), np.int64)
         running = len(order)
         for step in range(int(length[0]) if len(length) else 0):
             while running and length[running - 1] <= step:
                 running = int(np.searchsorted(-length, -step, "left"))
-            column, now = columns[first[:running] + step], state[:running]
-            packed = self.table[now, column]
-            missing = np.flatnonzero(packed < 0)
-            if len(missing):
-                for cell in np.unique(now[missing] << 16 | column[missing]).tolist():
-                    value = self.compile(cell >> 16, self.letters[cell & 0xFFFF])
-                    self.table[cell >> 16, cell & 0xFFFF] = value
-                packed = self.table[now, column]
+            packed = self.step(state[:running], codes[first[:running] + step])
             state[:running] = packed >> _EMIT_BITS
             total[:running] += (packed & ((1 << _EMIT_BITS) - 1)) - _EMIT_ZERO
-        out = np.empty_like(total)
-        out[order] = total
-        return out
+        last, out = np.empty_like(state), np.empty_like(total)
+        last[order], out[order] = state, total
+        return last, out
+
+    def count(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Number of tokens of each word ``codes[start:end]``.
+
+        Long words are cut into chunks that run side by side.  A chunk maps the
+        state it is entered in to its last state and its tokens.  Maps are only
+        worked out for states that occur: first for the initial state, then,
+        where the chunk before ends in another one, for that.  As a state forgets
+        what lies more than a few tokens back, two or three rounds settle a word.
+        """
+        if len(self.states) > STATES:
+            self.clear()
+        pieces = np.maximum(1, -(-(ends - starts) // CHUNK))
+        word = np.repeat(np.arange(len(starts)), pieces)
+        turn = np.arange(len(word)) - (np.cumsum(pieces) - pieces)[word]
+        begin = starts[word] + turn * CHUNK
+        length = np.minimum(ends[word] - begin, CHUNK)
+        entry, last, total = (np.zeros(len(word), np.int64) for _ in range(3))
+        open_ = np.arange(len(word))
+        while len(open_):
+            last[open_], total[open_] = self.run(codes, begin[open_], length[open_], entry[open_])
+            behind = open_[open_ + 1 < len(word)] + 1
+            behind = behind[turn[behind] > 0]
+            open_ = behind[entry[behind] != last[behind - 1]]
+            entry[open_] = last[open_ - 1]
+        return sums_by_text(total, np.append(np.cumsum(pieces) - pieces, len(word)))
 
 
 def read_vocabulary(path: str) -> dict[str, float]:
@@ -168,7 +192,7 @@ def count_tokens(transducer: Transducer, data: np.ndarray, offsets: np.ndarray)
     np.cumsum((data & 0xC0) != 0x80, out=heads[1:])
     cuts = heads[offsets]
     some = np.flatnonzero(np.diff(cuts) > 0)
-    codes = np.insert(np.where(codes == 32, ord(SPACE), codes), cuts[some], ord(SPACE))
+    codes = np.insert(np.where(codes == 32, ord(SPACE), codes), cuts[some], ord(SPACE)).astype(np.int64)
     added = np.zeros(len(cuts), np.int64)
     added[some + 1] = 1
     cuts = cuts + np.cumsum(added)
@@ -182,7 +206,11 @@ def count_tokens(transducer: Transducer, data: np.ndarray, offsets: np.ndarray)
     ends = np.append(starts[1:], len(codes))
     counts = np.zeros(len(starts), np.int64)
     own = known[starts]
-    counts[own] = transducer.count(codes, starts[own], ends[own])
+    first, last, found = starts[own], ends[own], []
+    for at in range(0, len(first), WORDS):
+        low, high = first[at], last[at : at + WORDS][-1]
+        found.append(transducer.count(codes[low:high], first[at : at + WORDS] - low, last[at : at + WORDS] - low))
+    counts[own] = np.concatenate([np.zeros(0, np.int64), *found])
     foreign = codes[starts[~own]]
     counts[~own] = 1 + (foreign > 0x7F) + (foreign > 0x7FF).astype(int) + (foreign > 0xFFFF)
     return sums_by_text(counts, np.searchsorted(starts, cuts))
