@@ -184,9 +184,12 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     key all stay, and copies without a key are copies like any other.  A row
     without a key only stays if its group has none with one.
     """
+    taken = {name.lower() for name in docs.columns}
+    row, rank = (next(name for name in (base + "_" * i for i in range(len(taken) + 1)) if name not in taken)
+                 for base in ("_row", "_rank"))
     # Written, because the numbers would change if the rows were read again.
-    numbered = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    ranked = numbered.withColumn("_rank", F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), "_row"))
-    groups = near_duplicate_groups(ranked, "_rank", **options)
-    stay = groups.filter(F.col("_rank") == F.col("component_id")).select("_rank._row")
-    return numbered.join(stay, "_row", "left_semi").select(*docs.columns)
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    order = F.struct(F.col(key).isNull().alias("none"), F.col(key).alias("key"), F.col(row).alias("row"))
+    groups = near_duplicate_groups(numbered.withColumn(rank, order), rank, **options)
+    stay = groups.filter(F.col(rank) == F.col("component_id")).select(F.col(f"{rank}.row").alias(row))
+    return numbered.join(stay, row, "left_semi").select(*docs.columns)

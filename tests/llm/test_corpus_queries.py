@@ -12,12 +12,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from jobtide.llm import (decontaminate, language, licenses, maxent, mixing, passages, sharding, simhash, tokens,
                          vectors)
+from jobtide.llm.words import slices
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 FIELDS = "doc_id bigint, text string, lang string, source string, row string, size string"
@@ -160,6 +162,27 @@ def test_token_counts(docs, rows):
     assert sorted((r["row"]["doc_id"], r["n_bytes"], r["n_tokens"]) for r in got) == want
 
 
+def test_tokens_of_unusual_texts():
+    sentencepiece = pytest.importorskip("sentencepiece")
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    rng = random.Random(8)
+    texts = ["".join(map(chr, range(0x3400, 0xD000))) + "".join(map(chr, range(0x20000, 0x23000)))]  # 50,000 characters
+    texts += ["the" * 333_333, "".join(rng.choices("etaoin", k=50_000)), " " * 700, None, "a", "one two " * 9000]
+    transducer = tokens.Transducer(tokens.read_vocabulary(path))
+    found = []
+    for _, data, offsets in slices(pa.array(texts)):
+        found += tokens.count_tokens(transducer, data, offsets).tolist()
+    assert found == [len(model.encode(text or "")) for text in texts]
+
+
+def test_near_duplicates_leave_columns_alone(spark):
+    docs = spark.createDataFrame([(1, "a b c", 700, "x"), (2, "a b c", 800, "y")], "doc_id bigint, text string, _row int, _Rank string")
+    assert [tuple(row) for row in simhash.one_per_group(docs).collect()] == [(1, "a b c", 700, "x")]
+
+
 def test_language_model(docs, rows):
     got = maxent.score(docs, docs).collect()
     said = [words(text, r"[^\x20\x09-\x0D]+") + [None] for _, text, *_ in rows]
