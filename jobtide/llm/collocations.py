@@ -16,13 +16,15 @@ phrases two share one with a probability of 1 in 400,000.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.llm.words import LOWER, find_words, mix, run_hashes, slices
+from jobtide.llm.words import LOWER, find_words, mix, slices
 from jobtide.session import materialize, ship_package
 
 LONGEST = 5
@@ -33,6 +35,7 @@ SLICE_BYTES = 4 << 20
 _BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\x0b\x0c\r"])
 _WORDS = ~(_BREAKS | np.isin(np.arange(256), [32, 9]))
 _PART_BITS = 32768
+_TURN = 21
 
 
 def texts_by_language(batch: pa.RecordBatch):
@@ -59,64 +62,68 @@ class Slice:
         self.room = ends[np.searchsorted(ends, np.arange(len(text)))] - np.arange(len(text)) if len(text) else text
 
     def phrases(self, at: np.ndarray, size: int) -> np.ndarray:
-        """The hash of the ``size`` words from each place ``at``."""
-        return run_hashes(self.hashes, at, at + size)
+        """The key of the ``size`` words from each place ``at``.
+
+        Each word turns the key of those before it and is combined with it, which
+        columns can do as well (``phrase_key``).
+        """
+        keys = self.hashes[at]
+        for step in range(1, size):
+            keys = (keys << np.uint64(_TURN) | keys >> np.uint64(64 - _TURN)) ^ self.hashes[at + step]
+        return keys
 
     def frequent(self, size: int, bits: np.ndarray) -> np.ndarray:
         """Places of phrases of ``size`` words whose two shorter phrases may be frequent."""
         at = np.flatnonzero(self.room >= size - 2)
         maybe = np.zeros(len(self.hashes) + 1, bool)
-        slot = self.phrases(at, size - 1) & np.uint64((1 << FILTER_BITS) - 1)
-        maybe[at] = bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1
+        maybe[at] = in_bitmap(self.phrases(at, size - 1), bits)
         return np.flatnonzero(maybe[:-1] & maybe[1:] & (self.room >= size - 1))
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``lang, key, text, f`` of every word; ``docs`` has ``lang`` and ``text``."""
+def phrase_key(head: Column, last: Column) -> Column:
+    """The key of a phrase from the key of all its words but the last and that of the last."""
+    return F.shiftleft(head, _TURN).bitwiseOR(F.shiftrightunsigned(head, 64 - _TURN)).bitwiseXOR(last)
+
+
+def by_slice(docs: DataFrame, fields: str, rows) -> DataFrame:
+    """``fields`` computed by ``rows(part, languages, data)`` from each slice of the texts of ``docs``."""
+    names = [field.split()[0] for field in fields.split(", ")]
+
     def run(batches):
         for batch in batches:
-            for codes, names, keys, data, offsets in texts_by_language(batch):
+            for codes, languages, keys, data, offsets in texts_by_language(batch):
                 part = Slice(codes, keys, data, offsets)
-                found, at, n = np.unique(part.phrases(np.arange(len(part.code)), 1), return_index=True,
-                                         return_counts=True)
-                low = LOWER[data].tobytes()
-                said = [low[a:b] for a, b in zip(part.words.starts[at], part.words.ends[at])]
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(part.code[at])), pa.array(found.astype(np.int64)),
-                     pa.array(said, pa.binary()).cast(pa.string()), pa.array(n)],
-                    names=["lang", "key", "text", "n"],
-                )
-
-    counted = docs.mapInArrow(run, "lang string, key bigint, text string, n bigint")
+                yield pa.RecordBatch.from_arrays(rows(part, languages, data), names=names)
+
+    return docs.mapInArrow(run, fields)
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """``lang, key, text, f`` of every word."""
+    def rows(part, languages, data):
+        found, at, n = np.unique(part.hashes, return_index=True, return_counts=True)
+        low = LOWER[data].tobytes()
+        said = [low[a:b] for a, b in zip(part.words.starts[at], part.words.ends[at])]
+        return [languages.take(pa.array(part.code[at])), pa.array(found.astype(np.int64)),
+                pa.array(said, pa.binary()).cast(pa.string()), pa.array(n)]
+
+    counted = by_slice(docs, "lang string, key bigint, text string, n bigint", rows)
     return counted.groupBy("lang", "key", "text").agg(F.sum("n").alias("f"))
 
 
 def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
-    """``lang, key, head, rests, f`` of phrases of ``size`` words.
-
-    ``head`` is the key of all words but the last, ``rests`` are the keys of what
-    is left without the first word, the first two words, and so on.
-    """
+    """``head, last, f`` of phrases of ``size`` words: the keys of all words but the last, and of the last."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def run(batches):
-        for batch in batches:
-            for codes, names, keys, data, offsets in texts_by_language(batch):
-                part = Slice(codes, keys, data, offsets)
-                places = part.frequent(size, shared.value)
-                found, first, n = np.unique(part.phrases(places, size), return_index=True, return_counts=True)
-                at = places[first]
-                rests = np.stack([part.phrases(at + cut, size - cut) for cut in range(1, size)], axis=1)
-                lists = pa.ListArray.from_arrays(np.arange(len(at) + 1, dtype=np.int32) * (size - 1),
-                                                 rests.astype(np.int64).ravel())
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(part.code[at])), pa.array(found.astype(np.int64)),
-                     pa.array(part.phrases(at, size - 1).astype(np.int64)), lists, pa.array(n)],
-                    names=["lang", "key", "head", "rests", "n"],
-                )
-
-    counted = docs.mapInArrow(run, "lang string, key bigint, head bigint, rests array<bigint>, n bigint")
-    return counted.groupBy("lang", "key", "head", "rests").agg(F.sum("n").alias("f"))
+    def rows(part, languages, data):
+        places = part.frequent(size, shared.value)
+        _, first, n = np.unique(part.phrases(places, size), return_index=True, return_counts=True)
+        at = places[first]
+        return [pa.array(part.phrases(at, size - 1).astype(np.int64)),
+                pa.array(part.hashes[at + size - 1].astype(np.int64)), pa.array(n)]
+
+    counted = by_slice(docs, "head bigint, last bigint, n bigint", rows)
+    return counted.groupBy("head", "last").agg(F.sum("n").alias("f"))
 
 
 def key_bits(keys: DataFrame) -> np.ndarray:
@@ -131,55 +138,63 @@ def key_bits(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def frequent_phrases(docs: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
-    """Words with ``n``, all words of their language, and phrases of two words or more, each at least ``least`` times."""
+def in_bitmap(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    slot = keys & np.uint64((1 << FILTER_BITS) - 1)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_phrases(docs: DataFrame, least: int) -> list[DataFrame]:
+    """Words and phrases found ``least`` times or more, one table per number of words.
+
+    Each row has its ``lang`` with ``n`` words in all, its ``key``, ``text`` and
+    count ``f``, the keys of its ``words`` and ``lefts``, the counts of its
+    beginnings up to itself.
+    """
     everything = materialize(count_words(docs), "words")
     total = everything.groupBy("lang").agg(F.sum("f").alias("n"))
-    words = materialize(everything.filter(F.col("f") >= least).join(total, "lang"), "frequent-words")
-    phrases, shorter = None, words
+    words = everything.filter(F.col("f") >= least).join(total, "lang").select(
+        "lang", "n", "key", "text", "f", F.array("key").alias("words"), F.array("f").alias("lefts")
+    )
+    found = [materialize(words, "frequent-words")]
+    last = found[0].select(F.col("key").alias("last"), F.col("text").alias("_word"))
     for size in range(2, LONGEST + 1):
-        shorter = materialize(
-            count_phrases(docs, size, key_bits(shorter)).filter(F.col("f") >= least).withColumn("size", F.lit(size)),
-            "phrases",
-        )
-        phrases = shorter if phrases is None else phrases.unionByName(shorter)
-    return words, phrases
-
-
-def scored(grown: DataFrame, counts: DataFrame) -> DataFrame:
-    """``grown`` phrases with ``score`` and the counts ``l`` and ``r`` of their weakest cut."""
-    cuts = grown.select("key", "f", "n", F.posexplode(F.arrays_zip("lefts", "rests")).alias("cut", "part")).select(
-        "key", "f", "n", "cut", F.col("part.lefts").cast("decimal(19,0)").alias("l"), F.col("part.rests").alias("rest")
+        counted = count_phrases(docs, size, key_bits(found[-1])).filter(F.col("f") >= least)
+        shorter = found[-1].withColumnRenamed("key", "head").withColumnRenamed("f", "_of_head")
+        found.append(materialize(
+            counted.join(shorter, "head").join(last, "last").select(
+                "lang", "n", phrase_key(F.col("head"), F.col("last")).alias("key"),
+                F.concat_ws(" ", "text", "_word").alias("text"), "f",
+                F.concat("words", F.array("last")).alias("words"), F.concat("lefts", F.array("f")).alias("lefts"),
+            ),
+            "frequent-phrases",
+        ))
+    return found
+
+
+def without_first(count: Column) -> Column:
+    """The key of a phrase's words after the first ``count``."""
+    rest = F.slice("words", count + 1, F.size("words") - count)
+    return F.aggregate(rest, F.lit(0).cast("bigint"), phrase_key)
+
+
+def scored(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """``phrases`` with ``score`` and the counts ``l`` and ``r`` of their weakest cut."""
+    cut = F.explode(F.sequence(F.lit(1), F.size("words") - 1))
+    cuts = phrases.withColumn("cut", cut).select(
+        "key", "f", "n", "cut", F.get("lefts", F.col("cut") - 1).cast("decimal(19,0)").alias("l"),
+        without_first(F.col("cut")).alias("rest"),
     ).join(counts.select(F.col("key").alias("rest"), F.col("f").cast("decimal(19,0)").alias("r")), "rest")
     # Products of three counts need more than 64 bits; the score is at most 1000 * n.
     score = F.expr("(1000bd * f * n) div (l * r)").alias("score")
     weakest = cuts.select("key", score, "cut", "l", "r").groupBy("key").agg(
         F.min(F.struct("score", "cut", "l", "r")).alias("_cut")
     )
-    return grown.join(weakest, "key").select(
+    return phrases.join(weakest, "key").select(
         "lang", "text", "f", "n", "key", "_cut.score", F.col("_cut.l").cast("bigint").alias("l"),
         F.col("_cut.r").cast("bigint").alias("r"),
     )
 
 
-def grow(first: DataFrame, words: DataFrame, phrases: DataFrame) -> DataFrame:
-    """Every phrase that starts with a word of ``first``, with the counts ``lefts`` of its beginnings."""
-    last = words.select(F.col("key").alias("last"), F.col("text").alias("_word"))
-    stem = first.select("key", "text", "n", F.array("f").alias("lefts"))
-    grown = None
-    for size in range(2, LONGEST + 1):
-        heads = stem.select(F.col("key").alias("head"), "text", "n", "lefts")
-        found = materialize(
-            phrases.filter(F.col("size") == size).withColumn("last", F.element_at("rests", -1))
-            .join(heads, "head").join(last, "last")
-            .select("lang", "key", F.concat_ws(" ", "text", "_word").alias("text"), "f", "n", "lefts", "rests"),
-            "grown",
-        )
-        grown = found if grown is None else grown.unionByName(found)
-        stem = found.withColumn("lefts", F.concat("lefts", F.array("f")))
-    return grown
-
-
 def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, best: int = 2000,
                  covered: int = 100) -> DataFrame:
     """``lang, rank, phrase, a, l, r, n, score`` of the ``best`` phrases per language.
@@ -198,28 +213,34 @@ def best_phrases(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(docs[lang].cast("string"), F.lit("und")).alias("lang"), docs[text].alias("text"))
-    words, phrases = frequent_phrases(texts, least)
-    counts = words.select("key", "f").unionByName(phrases.select("key", "f"))
-    inside = phrases.filter("size > 2").select(F.explode(F.array("head", F.get("rests", F.lit(0)))).alias("key"), "f")
+    found = frequent_phrases(texts, least)
+    counts = reduce(DataFrame.unionByName, found).select("key", "f")
+    phrases = reduce(DataFrame.unionByName, found[1:])
+    # A phrase inside a longer one is also inside one that is longer by one word.
+    inside = reduce(DataFrame.unionByName, found[2:]).select(
+        F.explode(F.array(F.aggregate(F.slice("words", F.lit(1), F.size("words") - 1), F.lit(0).cast("bigint"), phrase_key),
+                          without_first(F.lit(1)))).alias("key"), "f",
+    )
     hidden = materialize(
         inside.groupBy("key").agg(F.max("f").alias("_longer")).join(counts, "key")
         .filter(F.col("_longer") * 100 >= F.col("f") * covered).select("key"),
         "hidden",
     )
 
-    wave = F.floor(F.log(F.col("f") / least) / float(np.log(WAVE_FACTOR))).cast("int")
-    first = words.withColumn("wave", wave).withColumn("bound", F.expr("1000 * n div f"))
+    first = F.get("lefts", F.lit(0))
+    wave = F.floor(F.log(first / least) / float(np.log(WAVE_FACTOR))).cast("int")
+    frontier = phrases.withColumn("wave", wave).withColumn("bound", F.expr("1000 * n div lefts[0]"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("f"), "text")
     top = None
-    for turn in range(1 + (first.agg(F.max("wave")).first()[0] or 0)):
-        turned = first.filter(F.col("wave") == turn)
+    for turn in range(1 + (frontier.agg(F.max("wave")).first()[0] or 0)):
+        turned = frontier.filter(F.col("wave") == turn)
         if top is not None:
             # A language is settled for words that cannot reach its last phrase.
             settled = top.filter(F.col("rank") == best).select("lang", F.col("score").alias("_last"))
             turned = turned.join(settled, "lang", "left").filter("_last is null or bound >= _last")
-        found = scored(grow(turned, words, phrases), counts).join(hidden, "key", "left_anti")
-        found = found.select("lang", "text", "f", "l", "r", "n", "score")
-        every = found if top is None else found.unionByName(top.drop("rank"))
+        grown = scored(turned.join(hidden, "key", "left_anti"), counts)
+        grown = grown.select("lang", "text", "f", "l", "r", "n", "score")
+        every = grown if top is None else grown.unionByName(top.drop("rank"))
         top = materialize(
             every.withColumn("rank", F.row_number().over(order).cast("bigint")).filter(F.col("rank") <= best),
             "best-phrases",

@@ -59,11 +59,11 @@ def test_phrases_equal_a_plain_count(spark, monkeypatch, least, best, covered):
 
 
 def test_counts_beyond_64_bits(spark):
-    grown = spark.createDataFrame(
-        [("aa", 1, "a b", 3 * 10**9, 7 * 10**12, [4 * 10**9], [2])],
-        "lang string, key bigint, text string, f bigint, n bigint, lefts array<bigint>, rests array<bigint>",
+    phrases = spark.createDataFrame(
+        [("aa", 1, "a b", 3 * 10**9, 7 * 10**12, [4 * 10**9, 3 * 10**9], [5, 2])],
+        "lang string, key bigint, text string, f bigint, n bigint, lefts array<bigint>, words array<bigint>",
     )
-    row = collocations.scored(grown, spark.createDataFrame([(2, 5 * 10**9)], "key bigint, f bigint")).first()
+    row = collocations.scored(phrases, spark.createDataFrame([(2, 5 * 10**9)], "key bigint, f bigint")).first()
     assert row.score == 1000 * 3 * 10**9 * 7 * 10**12 // (4 * 10**9 * 5 * 10**9)
 
 
