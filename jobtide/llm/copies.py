@@ -61,9 +61,11 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", carry:
     carried = [F.col(f"_c{i}").alias(name) for i, name in enumerate(carry or {})]
     # Nulls last, so that a group is named by a key if it has one.
     order = F.struct(F.col("_key").isNull().alias("none"), F.col("_key").alias("key"), F.col("_row").alias("row"))
-    groups = (
+    # Written first, so that the join below has a stage of its own, where Spark splits hot groups.
+    groups = materialize(
         rows.filter("_whole is not null").groupBy("_whole")
-        .agg(F.min(order).alias("_first"), F.count("*").alias("_n")).filter("_n > 1")
+        .agg(F.min(order).alias("_first"), F.count("*").alias("_n")).filter("_n > 1"),
+        "copy-groups",
     )
     # Settled rows stay out of the join, where they would all share the null key.
     alone = rows.filter("_whole is null").select(
