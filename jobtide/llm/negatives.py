@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from jobtide.llm.vectors import matrix
 from jobtide.session import materialize, ship_package
 
-SEGMENTS = (4, 16)
-ANCHOR_ROWS, BLOCK_ROWS = 4096, 16384
+SEGMENTS = (8, 32)
+ANCHOR_ROWS, BLOCK_ROWS = 4096, 8192
 
 
 def summaries(values: np.ndarray) -> np.ndarray:
@@ -54,10 +54,11 @@ class Block:
     def __init__(self, table: pa.Table):
         order = np.argsort(table.column("id").to_numpy(), kind="stable")
         self.id, self.label = (table.column(name).to_numpy()[order] for name in ("id", "label"))
-        self.values = matrix(table.column("values")).astype(np.int64)[order]
+        self.values = matrix(table.column("values"))[order]
         parts = matrix(table.column("summary"))[order]
         self.levels = [tuple(np.ascontiguousarray(parts[:, c]) for c in level_columns(i)) for i in range(len(SEGMENTS))]
-        self.norm = np.sqrt((self.values.astype(float) ** 2).sum(axis=1))
+        self.norm = np.sqrt((self.values**2).sum(axis=1))
+        self.longest = self.norm.max(initial=0)
 
     def bounds(self, rows, level: int, of: "Block", at: int) -> tuple[np.ndarray, np.ndarray]:
         """Least and greatest possible score of ``rows`` with row ``at`` of another block."""
@@ -67,21 +68,38 @@ class Block:
         reach += 1e-9 * self.norm[rows] * of.norm[at] + 1e-6
         return middle - reach, middle + reach
 
-    def best(self, rows: np.ndarray, of: "Block", at: int, k: int, low: int, high: int
-             ) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best of ``rows`` scoring from ``low`` to ``high``, ties by id, and their scores."""
+    def may_rank(self, rows: np.ndarray, bounds, of: "Block", at: int, k: int, low: int, high: int) -> np.ndarray:
+        """Those of ``rows`` that the bounds let be among the ``k`` best scores from ``low`` to ``high``.
+
+        ``bounds`` are those of the first level, which all ranges of an anchor share.
+        """
         for level in range(len(SEGMENTS)):
             if len(rows) <= k:
                 break
-            least, most = self.bounds(rows, level, of, at)
+            least, most = self.bounds(rows, level, of, at) if level else bounds
             sure = least[(least >= low) & (most <= high)]
             enough = np.partition(sure, len(sure) - k)[len(sure) - k] if len(sure) >= k else low
             rows = rows[(most >= max(low, enough)) & (least <= high)]
-        scores = self.values[rows] @ of.values[at]
-        fits = (scores >= low) & (scores <= high)
-        rows, scores = rows[fits], scores[fits]
-        order = np.argsort(-scores, kind="stable")[:k]
-        return rows[order], scores[order]
+        return rows
+
+    def best(self, rows: np.ndarray, of: "Block", at: int, k: int, ranges: list) -> list:
+        """For each range the ``k`` best of ``rows``, ties by id, and their scores."""
+        bounds, open_ = self.bounds(rows, 0, of, at), np.zeros(len(self.id), bool)
+        for part in ranges:
+            open_[self.may_rank(rows, bounds, of, at, k, part["low"], part["high"])] = True
+        rows = np.flatnonzero(open_)
+        # Floating point multiplies whole numbers exactly while every sum stays below 2**53.
+        kind = float if self.longest * of.longest < 2**53 else np.int64
+        scores = (self.values.astype(kind, copy=False)[rows] @ of.values[at].astype(kind)).astype(np.int64)
+        out = []
+        for part in ranges:
+            fits = np.flatnonzero((scores >= part["low"]) & (scores <= part["high"]))
+            if len(fits) > k:
+                # Rows that tie with the last place stay until the ids decide.
+                fits = fits[scores[fits] >= np.partition(scores[fits], len(fits) - k)[len(fits) - k]]
+            fits = fits[np.argsort(-scores[fits], kind="stable")[:k]]
+            out.append((rows[fits], scores[fits]))
+        return out
 
 
 def prepared(vectors: DataFrame, key: str, vector: str, label: str, scale: int) -> DataFrame:
@@ -136,8 +154,8 @@ def search(anchors: DataFrame, rows: DataFrame, k: int, same_label: bool) -> Dat
             for at, (anchor, label) in enumerate(zip(asking.id, asking.label)):
                 fits = (block.label == label) == same_label
                 others = np.flatnonzero(fits & (block.id != anchor))
-                for part in ranges[order[at]]:
-                    best, scores = block.best(others, asking, at, k, part["low"], part["high"])
+                asked_for = ranges[order[at]]
+                for part, (best, scores) in zip(asked_for, block.best(others, asking, at, k, asked_for)):
                     found[0].append(np.full(len(best), anchor))
                     found[1].append(np.full(len(best), part["positive_id"]))
                     found[2].append(block.id[best])

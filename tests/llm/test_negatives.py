@@ -44,7 +44,7 @@ def invented():
     return rows + [(520, [float("nan")] * 24, 1, None, None), (530, [None] * 24, 1, None, None)]
 
 
-@pytest.mark.parametrize("block", [50, 16384])
+@pytest.mark.parametrize("block", [50, 8192])
 def test_negatives_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr(negatives, "BLOCK_ROWS", block)
     monkeypatch.setattr(negatives, "ANCHOR_ROWS", block // 5)
@@ -54,6 +54,13 @@ def test_negatives_equal_all_pairs(spark, monkeypatch, block):
     assert sorted(tuple(row) for row in found.collect()) == all_pairs(rows)
 
 
+def test_scores_beyond_the_range_of_floating_point(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, (rng.normal(size=9) * 2**20).round(3).tolist(), i % 2, "x", 0.5) for i in range(60)]
+    table = spark.createDataFrame(rows, FIELDS)
+    assert sorted(tuple(row) for row in negatives.mine(table, table["vec_id"] % 10 == 0).collect()) == all_pairs(rows)
+
+
 def test_bounds_enclose_scores():
     rng = np.random.default_rng(9)
     values = rng.integers(-200, 200, (60, 37)).astype(float)
