@@ -31,13 +31,17 @@ def bitmap(keys: DataFrame, *key: Column) -> DataFrame:
     )
 
 
+def bit_is_set(bits: str, place: Column) -> Column:
+    """Whether bit ``place`` of the bitmap in column ``bits`` is set; null beyond its end."""
+    byte = F.substring(bits, F.shiftright(place, 3).cast("int") + 1, F.lit(1))
+    value = F.conv(F.hex(byte), 16, 10).cast("int")
+    return F.getbit(value, (place % 8).cast("int")) == 1
+
+
 def flag_possible(rows: DataFrame, keys: DataFrame, name: str, *key: Column) -> DataFrame:
     """``rows`` with a boolean ``name``: false only if ``key`` is surely not in the bitmap ``keys``."""
     at = key_hash(*key)
     marked = rows.withColumn("_bit", at).withColumn("_part", F.shiftright("_bit", 15))
-    byte = F.substring("_bits", F.shiftright(F.col("_bit") % ROW_BITS, 3).cast("int") + 1, F.lit(1))
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    is_set = F.getbit(value, (F.col("_bit") % 8).cast("int")) == 1
     return marked.join(F.broadcast(keys), "_part", "left").withColumn(
-        name, F.coalesce(is_set, F.lit(False))
+        name, F.coalesce(bit_is_set("_bits", F.col("_bit") % ROW_BITS), F.lit(False))
     ).drop("_part", "_bit", "_bits")

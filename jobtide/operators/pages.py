@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.salary import parse_salary
 from jobtide.functions.text import shard_name
+from jobtide.operators import placefilter
 from jobtide.operators.extract import CardSelectors, extract_cards, required_present
 
 UNIT = ["country", "category", "keyword"]
@@ -30,19 +31,12 @@ def earliest_usable(captures: DataFrame) -> DataFrame:
     """One row per request with a usable capture: the earliest one, whole.
 
     ``captures`` is a Parquet scan.  The superseded rows are found on narrow
-    columns and taken out by their place in the files, so the page bodies of
-    the rows that stay are not sorted by request.
+    columns and taken out by their place in the files, so no page body is moved.
     """
-    usable = captures.filter(is_usable()).select(
-        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
-    )
     order = Window.partitionBy(*REQUEST).orderBy("fetched_at", "capture_id", "_file", "_row")
-    later = (
-        usable.select(*REQUEST, "fetched_at", "capture_id", "_file", "_row", F.row_number().over(order).alias("_rn"))
-        .filter(F.col("_rn") > 1)
-        .select("_file", "_row")
-    )
-    return usable.join(later, ["_file", "_row"], "left_anti").drop("_file", "_row")
+    narrow = placefilter.with_place(captures).filter(is_usable()).select(*REQUEST, "fetched_at", "capture_id", "_file", "_row")
+    later = narrow.withColumn("_rn", F.row_number().over(order)).filter(F.col("_rn") > 1)
+    return placefilter.without_places(captures, later).filter(is_usable())
 
 
 def quarantined(captures: DataFrame) -> DataFrame:
