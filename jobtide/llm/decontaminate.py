@@ -7,7 +7,8 @@ word by word, so a hash collision marks nothing.
 
 The broadcast is bounded: a benchmark with more than ``BLOCK_WINDOWS`` pairs
 of window and item is cut into blocks, and the documents are scanned once per
-block.
+block.  What a scan finds is written before the next one, so only one block is
+in memory at a time.
 
 Words are runs of ASCII letters, digits and non-ASCII characters with A-Z
 lower-cased.  A null or empty text has no words: such a document is clean and
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide.llm.words import LETTERS_DIGITS, Words, find_words, run_hashes, slices
-from jobtide.session import materialize, ship_package
+from jobtide.session import discard, materialize, ship_package
 
 BLOCK_WINDOWS = 1_000_000
 # A bitmap over the leading 24 bits of the hashes turns most document windows
@@ -98,7 +99,8 @@ class WindowSet:
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, keep=("doc_id",), text: str = "text",
-                  item: str = "item_id", item_text: str = "text", window_words: int = 10) -> DataFrame:
+                  item: str = "item_id", item_text: str = "text", window_words: int = 10,
+                  block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """``row, n_words, spans, items`` for every row of ``docs``.
 
     ``row`` is a struct of the ``keep`` columns.  ``spans`` are the merged
@@ -109,7 +111,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep=("doc_id",), text:
     spark = docs.sparkSession
     windows = materialize(benchmark_windows(benchmark, item, item_text, window_words), "windows")
     total = windows.agg(F.sum(F.size("items") + 1)).first()[0] or 0
-    blocks = max(1, -(-total // BLOCK_WINDOWS))
+    blocks = max(1, -(-total // block_windows))
     found = docs.select(
         F.struct(*[docs[name] for name in keep]).alias("row"), F.lit(0).cast("bigint").alias("n_words"),
         F.array().cast("array<struct<first:int,last:int>>").alias("spans"),
@@ -122,11 +124,16 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep=("doc_id",), text:
             for n in part.column("length").unique().to_pylist()
         }
         # The last scan has no further use for the texts.
-        fields = found.schema.fields if block + 1 < blocks else found.schema.fields[:-1]
-        found = found.mapInArrow(
-            _scanner(spark.sparkContext.broadcast(sets), [f.name for f in fields]), StructType(fields)
-        )
-    return found
+        last = block + 1 == blocks
+        fields = found.schema.fields[:-1] if last else found.schema.fields
+        shared = spark.sparkContext.broadcast(sets)
+        scanned = found.mapInArrow(_scanner(shared, [f.name for f in fields]), StructType(fields))
+        if last:
+            return scanned
+        before, found = found, materialize(scanned, "scanned")
+        shared.unpersist()
+        if block:
+            discard(before)
 
 
 def _scanner(shared, names: list[str]):

@@ -2,7 +2,8 @@
 
 Training counts every n-gram of every labelled text; the counts are summed by
 Spark, and only the finished table (languages by buckets) reaches the driver.
-Scoring broadcasts the log-probability matrix and adds up one row per n-gram.
+Scoring broadcasts the log-probability matrix and adds up one row per distinct
+n-gram of a text, times its count, a bounded number of rows at a time.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ SIZES = (2, 3)
 BUCKETS = 1 << 15
 # The matrix holds one row per bucket and one column per language.
 MAX_LANGUAGES = 500
+# Numbers in one piece of the rows that scoring adds up.
+CELLS = 1 << 22
 _LAST = 0x110000
 _tables = {}
 
@@ -77,8 +80,22 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], log_probs: np.ndarray, priors: np.ndarray):
         self.languages, self.priors = languages, priors
-        # One more row, of zeros, for places without an n-gram.
-        self.log_probs = np.vstack([log_probs, np.zeros(len(languages))]).astype(np.float32)
+        self.log_probs = log_probs.astype(np.float32)
+
+    def totals(self, buckets: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """Log probability of each text, whose n-grams are ``buckets[cuts[i]:cuts[i + 1]]``, in each language."""
+        text = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+        pairs = (text[:, None] * (BUCKETS + 1) + buckets).ravel()
+        pairs, counts = np.unique(pairs[pairs % (BUCKETS + 1) < BUCKETS], return_counts=True)
+        text, bucket = np.divmod(pairs, BUCKETS + 1)
+        out = np.tile(self.priors, (len(cuts) - 1, 1))
+        step = max(1, CELLS // len(self.languages))
+        for at in range(0, len(pairs), step):
+            mine = text[at : at + step]
+            heads = np.flatnonzero(np.append(True, mine[1:] != mine[:-1]))
+            rows = self.log_probs[bucket[at : at + step]] * counts[at : at + step, None]
+            out[mine[heads]] += np.add.reduceat(rows, heads, axis=0)
+        return out
 
 
 def fit(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
@@ -140,8 +157,7 @@ def predict(docs: DataFrame, model: LanguageModel, text: str = "text", keep=("do
             score = np.zeros(len(texts))
             for first, data, offsets in slices(texts) if model.languages else ():
                 buckets, cuts, letters = ngrams(data, offsets)
-                each = sum(model.log_probs[buckets[:, i]] for i in range(len(SIZES)))
-                total = sums_by_text(each.astype(np.float64), cuts) + model.priors
+                total = model.totals(buckets, cuts)
                 chance = np.exp(total - total.max(axis=1, keepdims=True))
                 rows = np.flatnonzero(letters > 0)
                 best[first + rows] = chance[rows].argmax(axis=1)

@@ -49,10 +49,11 @@ def docs(spark, rows):
     return spark.createDataFrame(rows, FIELDS)
 
 
-def test_benchmark_windows(spark, docs, rows):
+@pytest.mark.parametrize("block_windows", [1_000_000, 9])
+def test_benchmark_windows(spark, docs, rows, block_windows):
     items = [("7", " ".join(words(rows[4][1])[5:30])), ("12", "KA-lo"), ("3", None), ("8", " ".join(words(rows[4][1])[8:18]))]
     bench = spark.createDataFrame(items, "item_id string, text string")
-    got = {r["row"]["doc_id"]: r for r in decontaminate.find_passages(docs, bench).collect()}
+    got = {r["row"]["doc_id"]: r for r in decontaminate.find_passages(docs, bench, block_windows=block_windows).collect()}
     for doc_id, text, *_ in rows:
         said, hit, found = words(text), set(), set()
         for item, item_text in items:
@@ -110,6 +111,20 @@ def test_language(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_many_languages_are_added_up_in_pieces(monkeypatch):
+    rng = np.random.default_rng(1)
+    texts = pa.array(["", "ab", invented(1, 400), None, invented(2, 30), "7"])
+    names = [str(i) for i in range(500)]
+    model = language.LanguageModel(names, np.log(rng.random((language.BUCKETS, 500))), np.log(rng.random(500)))
+    (_, data, offsets), = slices(texts)
+    buckets, cuts, _ = language.ngrams(data, offsets)
+    table = np.vstack([model.log_probs, np.zeros(500)]).astype(float)
+    want = [table[buckets[a:b]].sum(axis=(0, 1)) + model.priors for a, b in zip(cuts[:-1], cuts[1:])]
+    for cells in (100, 7000, language.CELLS):
+        monkeypatch.setattr(language, "CELLS", cells)
+        assert np.allclose(model.totals(buckets, cuts), want, rtol=1e-5)
+
+
 def test_mixing(spark):
     docs = spark.createDataFrame(
         [(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 10 else None) for i in range(900)] + [(900, None, "a")],
