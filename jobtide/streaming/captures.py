@@ -8,24 +8,25 @@ pages; for them every micro-batch goes through ``foreachBatch`` into
 :class:`CaptureStreamJob`, which keeps its tables under the stream's
 checkpoint folder:
 
-``cards``     cards (and empty-page markers) of every usable capture seen
+``cards``     cards (and empty-page markers) of the capture used for each request
 ``requests``  requests of every capture seen, usable or not
-``listings``  each unit's listings as of the last batch that touched it
-``cursors``   each touched unit's cursor after the batch
-``pay``       each touched unit's pay statistics after the batch
-
-A batch computes the units it touches anew from their stored cards, and
-readers take the rows of each unit's latest batch.  So a page that arrives
-before its predecessor is used as soon as the gap fills, and when the
-earliest capture of a request arrives last, the listings of the capture used
-until then are withdrawn or replaced.
-
-Stored tables are partitioned by a hash ``bucket`` of the unit and by
-``batch_id``: a batch opens only the buckets of its units, and a replayed
-batch overwrites exactly the partitions it wrote before.  Spark re-runs the
-last uncommitted batch after a stop with the same id and the same files, and
-the result is as if it had run once.  Give a stream with many units more
-``buckets``.
+``listings``  each unit's listings
+``cursors``   each unit's cursor
+``pay``       each unit's pay statistics
+
+A batch computes the units it touches anew from their stored cards.  So a page
+that arrives before its predecessor is used as soon as the gap fills, and when
+the earliest capture of a request arrives last, the listings of the capture
+used until then are withdrawn or replaced.
+
+The tables hold current rows only, however many batches have passed.  They are
+partitioned by a hash ``bucket`` of the unit, and every bucket has two slots.  A
+batch writes the whole of each bucket it touches into the slot that is not in
+use, and ``requests`` last, whose newest slot tells which one counts.  Spark
+re-runs the last uncommitted batch after a stop with the same id and the same
+files; it then finds the slot before it untouched, and the result is as if it
+had run once.  A batch costs as much as the buckets it touches: give a stream
+with many units more ``buckets``.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ from jobtide.operators import cursors, details, pages
 from jobtide.operators.dedup import keep_first
 from jobtide.operators.extract import extract_cards, required_present
 from jobtide.operators.ingest import INGEST_COLUMNS, ListingPipeline
-from jobtide.session import materialize, read_stored
+from jobtide.session import discard, materialize, read_stored
 
 UNIT = pages.UNIT
 BUCKETS = 64
@@ -48,21 +49,23 @@ BUCKETS = 64
 # The stored tables.  Their schemas are declared because a stream may begin with
 # captures that hold nothing to store, and an empty table has no files to read them from.
 _UNIT = "country string, category string, keyword string"
+_WRITTEN = "written bigint, bucket int, slot int"
 STORED = {
-    "requests": f"{_UNIT}, start bigint, bucket int, batch_id bigint",
+    "requests": f"{_UNIT}, start bigint, {_WRITTEN}",
     "cards": (
         "capture_id bigint, card_pos int, job_title string, company_name string, location string, "
         "salary_text string, job_url string, posted_date string, has_link boolean, device_id string, "
-        f"{_UNIT}, start bigint, fetched_at timestamp, _copy bigint, bucket int, batch_id bigint"
+        f"{_UNIT}, start bigint, fetched_at timestamp, {_WRITTEN}"
     ),
     "listings": (
         f"shard string, {_UNIT}, job_title string, company_name string, location string, "
         "salary struct<min_amount:bigint,max_amount:bigint,currency:string>, job_url string, posted_date string, "
-        "description string, start bigint, card_pos int, next_start bigint, batch_id bigint"
+        f"description string, start bigint, card_pos int, next_start bigint, {_WRITTEN}"
     ),
-    "cursors": f"{_UNIT}, next_start bigint, batch_id bigint",
-    "pay": f"{_UNIT}, currency string, listings bigint, low bigint, high bigint, batch_id bigint",
+    "cursors": f"{_UNIT}, next_start bigint, {_WRITTEN}",
+    "pay": f"{_UNIT}, currency string, listings bigint, low bigint, high bigint, {_WRITTEN}",
 }
+SLOT = ["bucket", "slot", "written"]
 
 
 def unit_bucket(buckets: int = BUCKETS) -> F.Column:
@@ -80,7 +83,7 @@ def write_partitions(df: DataFrame, path: str, by=("bucket", "batch_id")) -> Non
 
 
 class _StoredPipeline(ListingPipeline):
-    """The listing pipeline over cards and requests read from the store."""
+    """The listing pipeline over chosen cards and requests read from the store."""
 
     def __init__(self, cards: DataFrame, requests: DataFrame, detail: DataFrame | None, cursor_events):
         super().__init__(search_captures=None, detail_captures=detail, cursor_events=cursor_events)
@@ -88,7 +91,7 @@ class _StoredPipeline(ListingPipeline):
 
     @cached_property
     def chosen_cards(self):
-        return materialize(pages.choose_cards(self._cards, tie=("batch_id", "_copy")), "stored-cards")
+        return self._cards
 
     @cached_property
     def requests(self):
@@ -99,6 +102,32 @@ class _StoredPipeline(ListingPipeline):
         return self.detail_captures
 
 
+class _Slots:
+    """The buckets that one batch touches: their rows before the batch, and where its own go."""
+
+    def __init__(self, job: CaptureStreamJob, buckets: list[int], batch_id: int):
+        self.job, self.buckets = job, buckets
+        # One row per touched bucket.
+        used = job.slots_in_use(F.col("bucket").isin(buckets) & (F.col("written") < batch_id)).collect()
+        other = {row.bucket: 1 - row.slot for row in used}
+        kind = "bucket int, slot int, written bigint"
+        self.used = job.spark.createDataFrame([(row.bucket, row.slot, row.written) for row in used], kind)
+        self.free = job.spark.createDataFrame([(b, other.get(b, 0), batch_id) for b in buckets], kind)
+
+    def before(self, name: str) -> DataFrame:
+        rows = self.job.stored(name).filter(F.col("bucket").isin(self.buckets))
+        return rows.join(F.broadcast(self.used), SLOT, "left_semi").drop("slot", "written")
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        placed = rows.join(F.broadcast(self.free), "bucket").hint("rebalance", F.col("bucket"))
+        write_partitions(placed, self.job.path(name), by=("bucket", "slot"))
+
+    def replace(self, name: str, units: DataFrame, rows: DataFrame) -> None:
+        """Write ``rows`` in place of all earlier rows of ``units``."""
+        others = self.before(name).join(units, UNIT, "left_anti")
+        self.write(name, others.unionByName(rows.withColumn("bucket", unit_bucket(self.job.buckets))))
+
+
 class CaptureStreamJob:
     """State and per-batch logic of a capture stream (see the module docstring).
 
@@ -142,71 +171,71 @@ class CaptureStreamJob:
         return writer.start()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).alias("batch_id")
         bucket = unit_bucket(self.buckets).alias("bucket")
-        write_partitions(pages.page_cards(batch).select("*", bucket, this_batch), self.path("cards"))
-        write_partitions(batch.select(*pages.REQUEST).distinct().select("*", bucket, this_batch),
-                         self.path("requests"))
-
-        requests = self.stored("requests")
-        units = requests.filter(F.col("batch_id") == batch_id).select(*UNIT, "bucket").distinct()
-        touched = [r.bucket for r in units.select("bucket").distinct().collect()]
+        asked = materialize(batch.select(*pages.REQUEST).distinct().select("*", bucket), "batch-requests")
+        touched = [row.bucket for row in asked.select("bucket").distinct().collect()]
         if not touched:
             return
-        # The buckets pick the files, the semi-join the units of this batch.
-        seen = F.col("bucket").isin(touched) & (F.col("batch_id") <= batch_id)
-        mine = requests.filter(seen).join(units, UNIT, "left_semi").select(*pages.REQUEST).distinct()
-        cards = self.stored("cards").filter(seen).join(units, UNIT, "left_semi").drop("bucket")
-        pipe = _StoredPipeline(cards, mine, self.detail, self.cursor_events)
+        slots, units = _Slots(self, touched, batch_id), asked.select(*UNIT).distinct()
+
+        # Of two deliveries of one capture the stored one stays.
+        known = slots.before("cards").select("*", F.lit(0).alias("_new"), F.lit(0).cast("bigint").alias("_copy"))
+        fresh = pages.page_cards(batch).select("*", bucket, F.lit(1).alias("_new"))
+        cards = materialize(pages.choose_cards(known.unionByName(fresh), tie=("_new", "_copy")), "stored-cards")
+        requests = materialize(slots.before("requests").unionByName(asked).distinct(), "stored-requests")
+        slots.write("cards", cards)
+
+        pipe = _StoredPipeline(*(rows.join(units, UNIT, "left_semi").drop("bucket") for rows in (cards, requests)),
+                               self.detail, self.cursor_events)
         if "ingest" in self.views:
-            self._write_listings(pipe, this_batch)
+            self._write_listings(pipe, slots, units)
         if "pay" in self.views:
-            self._write_pay(pipe, this_batch)
+            slots.replace("pay", units, self._pay(pipe))
+        # From here on the slots just written are the ones in use.
+        slots.write("requests", requests)
+        for done in (asked, cards, requests):
+            discard(done)
+
+    def slots_in_use(self, condition="true") -> DataFrame:
+        """``bucket, slot, written``: where the current rows of every bucket are."""
+        newest = F.max(F.struct("written", "slot")).alias("newest")
+        return self.stored("requests").filter(condition).groupBy("bucket").agg(newest).select(
+            "bucket", "newest.slot", "newest.written")
 
     # -- views ---------------------------------------------------------------
-    def _write_listings(self, pipe: ListingPipeline, this_batch) -> None:
+    def _write_listings(self, pipe: ListingPipeline, slots: _Slots, units: DataFrame) -> None:
         # Both the listings and the cursors read the chain; walk it once.
         members, summary = pipe.chain(pipe.cursor_roots)
         summary = materialize(summary, "chain-ends")
-        rows = pipe.chain_listings(members, summary)
-        write_partitions(rows.select("*", this_batch), self.path("listings"), by=("batch_id",))
-        ends = summary.select(*UNIT, F.col("final_start").alias("next_start"), this_batch)
-        # Cursors come last: a unit's listings count from its latest cursor row.
-        write_partitions(ends, self.path("cursors"), by=("batch_id",))
+        slots.replace("listings", units, pipe.chain_listings(members, summary))
+        slots.replace("cursors", units, summary.select(*UNIT, F.col("final_start").alias("next_start")))
+        discard(summary)
 
-    def _write_pay(self, pipe: ListingPipeline, this_batch) -> None:
+    def _pay(self, pipe: ListingPipeline) -> DataFrame:
         paid = pipe.listings.filter(F.col("salary").isNotNull())
         first = keep_first(paid, UNIT + ["job_url"], ["start", "card_pos"])
-        stats = first.groupBy(*UNIT, F.col("salary.currency").alias("currency")).agg(
+        return first.groupBy(*UNIT, F.col("salary.currency").alias("currency")).agg(
             F.count("*").alias("listings"),
             F.min("salary.min_amount").alias("low"),
             F.max("salary.max_amount").alias("high"),
         )
-        # A unit without paid listings keeps one row, which replaces its earlier ones.
-        write_partitions(pipe.units.join(stats, UNIT, "left").select("*", this_batch), self.path("pay"),
-                         by=("batch_id",))
 
     # -- results -------------------------------------------------------------
+    def current(self, name: str) -> DataFrame:
+        """The rows of a stored table that count."""
+        return self.stored(name).join(F.broadcast(self.slots_in_use()), SLOT, "left_semi").drop(*SLOT)
+
     def ingest_result(self) -> DataFrame:
-        latest = _latest(self.stored("cursors"))
-        rows = self.stored("listings")
-        return rows.join(latest, UNIT + ["batch_id"], "left_semi").select(*INGEST_COLUMNS)
+        return self.current("listings").select(*INGEST_COLUMNS)
 
     def pay_result(self) -> DataFrame:
-        rows = self.stored("pay")
-        current = rows.join(_latest(rows), UNIT + ["batch_id"], "left_semi")
-        return current.filter(F.col("listings").isNotNull()).groupBy("currency").agg(
+        return self.current("pay").groupBy("currency").agg(
             F.sum("listings").cast("bigint").alias("listings"),
             F.min("low").alias("low"),
             F.max("high").alias("high"),
         )
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """The last batch that wrote each unit."""
-    return rows.groupBy(*UNIT).agg(F.max("batch_id").alias("batch_id"))
-
-
 def run_new_keys(stream: DataFrame, out_dir: str, checkpoint: str):
     """Append each unit and URL to ``out_dir`` when a valid card first shows it.
 

@@ -111,3 +111,22 @@ def test_late_capture_replaces_the_listings_of_the_one_used(spark):
         job.process(batches[1], 1)
     assert [(r.job_url, r.next_start) for r in job.ingest_result().collect()] == [(THREE, 1)]
     assert job.pay_result().collect() == []
+
+
+def test_stored_rows_do_not_grow_with_the_number_of_batches(spark):
+    job = CaptureStreamJob(spark, scratch_path(spark, "t-many"), views=("ingest", "pay"), buckets=2)
+    other = ("Syldavia", "Core", "Dev")
+    stored = []
+    for number in range(5):
+        # Earlier and earlier captures of one page; the other search is touched once.
+        rows = [(90 - number, "dev1", *UNIT, 0, 200, ENGINEER, at(9 - number))]
+        rows += [(99, "dev1", *other, 0, 200, ENGINEER, at(9))] if number == 0 else []
+        batch = spark.createDataFrame(rows, schemas.SEARCH_CAPTURES)
+        for _ in range(1 + (number == 3)):  # one batch runs twice, as after a stop
+            job.process(batch, number)
+        stored.append({name: job.stored(name).count() for name in ("cards", "requests", "listings", "cursors", "pay")})
+        assert [(r.country, r.next_start) for r in job.ingest_result().orderBy("country").collect()] == [
+            ("Borduria", 1), ("Syldavia", 1)]
+        assert [tuple(r) for r in job.pay_result().collect()] == [("USD", 2, 10, 20)]
+    assert all(count <= 4 for count in stored[-1].values()) and stored[-1] == stored[-2]
+    assert {r.capture_id for r in job.current("cards").collect()} == {86, 99}
