@@ -215,18 +215,35 @@ def earlier_matches(group: np.ndarray, doc: np.ndarray, open_: np.ndarray, value
     common = np.repeat(doc[own[heads]] != doc[own[tails]], tails - heads + 1) if len(own) else np.zeros(0, bool)
     need = int(np.ceil(least * similarity - 1e-9))
     left = np.flatnonzero(np.bincount(own[common], minlength=len(group)) >= need)
+    entries = rare_entries(group, open_, cuts, order, heads, left, need)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.repeat(np.arange(len(heads)), tails - heads + 1)
+    # The last row entered under each shingle: only rows after a lead count.
+    last = np.full(len(heads) + 1, -1)
+    last[list(entries)] = [rows[-1] for rows in entries.values()]
+    waiting = np.zeros(len(group), bool)
+    waiting[left] = open_[left]
     found = []
     for rows in np.split(left, np.flatnonzero(np.diff(group[left])) + 1):
-        waiting, known = rows[open_[rows]], set()
+        known, count = set(), int(waiting[rows].sum())
         for lead in rows.tolist():
-            waiting = waiting[waiting > lead]
-            if not len(waiting):
+            if not count:
                 break
-            near = values[cuts[lead] : cuts[lead + 1]]
-            if near.tobytes() in known:
+            count -= int(waiting[lead])
+            waiting[lead] = False
+            span = slice(cuts[lead], cuts[lead + 1])
+            near = values[span]
+            shingles = place[span][last[place[span]] > lead]
+            if not len(shingles) or near.tobytes() in known:
                 continue
             known.add(near.tobytes())
-            later = waiting[doc[waiting] != doc[lead]]
+            met = []
+            for shingle in set(shingles.tolist()):
+                # Rows that are settled leave the entry for good.
+                rest = entries[shingle] = entries[shingle][waiting[entries[shingle]]]
+                met.append(rest)
+            later = np.unique(np.concatenate(met))
+            later = later[doc[later] != doc[lead]]
             if not len(later):
                 continue
             sizes = cuts[later + 1] - cuts[later]
@@ -236,10 +253,36 @@ def earlier_matches(group: np.ndarray, doc: np.ndarray, open_: np.ndarray, value
             hits = [row for row in likely.tolist()
                     if similar_runs(values[cuts[row] : cuts[row + 1]], near, least, similarity)]
             found += [(row, lead) for row in hits]
-            waiting = np.setdiff1d(waiting, hits)
+            waiting[hits] = False
+            count -= len(hits)
     return found
 
 
+def rare_entries(group: np.ndarray, open_: np.ndarray, cuts: np.ndarray, order: np.ndarray, heads: np.ndarray,
+                 left: np.ndarray, need: int) -> dict[int, np.ndarray]:
+    """Of each distinct shingle of a group the open rows that are looked up by it.
+
+    A row of ``m`` shingles that shares ``need`` of them with another shares at
+    least one of any ``m - need + 1``.  It is entered under its rarest ones, so
+    the phrase that made the group frequent brings no rows together.
+    """
+    if not len(left):
+        return {}
+    uses = np.diff(np.append(heads, len(order)))
+    shingle = np.empty(len(order), np.int64)
+    shingle[order] = np.repeat(np.arange(len(heads)), uses)
+    rows = left[open_[left]]
+    sizes = cuts[rows + 1] - cuts[rows]
+    ends = np.cumsum(sizes)
+    row = np.repeat(rows, sizes)
+    mine = shingle[np.repeat(cuts[rows] - ends + sizes, sizes) + np.arange(len(row))]
+    by_use = np.lexsort((mine, uses[mine], row))
+    first = np.arange(len(row)) - np.repeat(ends - sizes, sizes) <= np.repeat(sizes - need, sizes)
+    pairs = np.unique(np.stack([mine[by_use][first], row[first]]), axis=1)
+    starts = np.flatnonzero(np.append(True, pairs[0, 1:] != pairs[0, :-1])) if pairs.shape[1] else []
+    return dict(zip(pairs[0, starts].tolist(), np.split(pairs[1], starts[1:]))) if len(starts) else {}
+
+
 def matches_among(near: DataFrame, least: int, similarity: float) -> DataFrame:
     """``doc, place, source, source_place``: open windows and an earlier one of their signature that is similar."""
     kind = near.schema["doc"].dataType.simpleString()

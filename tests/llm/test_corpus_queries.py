@@ -285,6 +285,27 @@ def test_one_changed_word_anywhere_in_a_passage(n):
         assert first <= shared[0] and last >= shared[-1] and last - first >= 45 and share >= 0.8
 
 
+def test_windows_of_one_signature_meet_their_matches():
+    """Like a comparison with every row before, for groups of windows around one common shingle."""
+    rng, least = np.random.default_rng(4), 10
+    for case in range(60):
+        size, kinds = int(rng.integers(1, 40)), 12 if case % 3 == 0 else 10**6
+        group, doc = np.sort(rng.integers(0, 2, size)), rng.integers(0, size, size)
+        doc, open_ = doc[np.lexsort((doc, group))], rng.random(size) < 0.7
+        base, near = np.array([rng.choice(kinds, 2 * least - 1, replace=False) for _ in range(1 + size // 3)]) + 10, []
+        for _ in range(size):
+            row = np.where(rng.random(2 * least - 1) < 0.1, rng.integers(10**6, 10**9, 2 * least - 1), base[rng.integers(len(base))])
+            row[least - 1] = 5
+            near.append(row[rng.integers(0, least) : len(row) - rng.integers(0, least)])
+        cuts = np.concatenate([[0], np.cumsum([len(row) for row in near])])
+        want = []
+        for row in range(size):
+            earlier = (i for i in range(row) if open_[row] and group[i] == group[row] and doc[i] != doc[row])
+            want += [(row, i) for i in earlier if passages.similar_runs(near[row], near[i], least, 0.8)][:1]
+        got = passages.earlier_matches(group, doc, open_, np.concatenate(near), cuts, least, 0.8)
+        assert sorted(got) == want
+
+
 def test_similar_runs_are_the_longest():
     rng = np.random.default_rng(3)
     for _ in range(200):
