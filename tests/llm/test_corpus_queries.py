@@ -289,7 +289,7 @@ def test_windows_of_one_signature_meet_their_matches():
     """Like a comparison with every row before, for groups of windows around one common shingle."""
     rng, least = np.random.default_rng(4), 10
     for case in range(60):
-        size, kinds = int(rng.integers(1, 40)), 12 if case % 3 == 0 else 10**6
+        size, kinds = int(rng.integers(1, 40)), 30 if case % 3 == 0 else 10**6
         group, doc = np.sort(rng.integers(0, 2, size)), rng.integers(0, size, size)
         doc, open_ = doc[np.lexsort((doc, group))], rng.random(size) < 0.7
         base, near = np.array([rng.choice(kinds, 2 * least - 1, replace=False) for _ in range(1 + size // 3)]) + 10, []
