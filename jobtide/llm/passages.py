@@ -384,15 +384,17 @@ def shared_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     least = least_words - shingle_words + 1
     rows = docs.select(docs[key].alias("doc"), docs[text].alias("text")).filter("doc is not null")
     windows = materialize(signature_windows(rows, shingle_words, least), "windows")
-    first = windows.groupBy("signature").agg(
+    # Written before the join: on one shuffle with it, Spark could not split a frequent signature.
+    first = materialize(windows.groupBy("signature").agg(
         F.min(F.struct("doc", "place")).alias("first"), F.max("doc").alias("_last"), (F.count("*") > 2).alias("more")
-    ).filter(F.col("first.doc") < F.col("_last"))
+    ).filter(F.col("first.doc") < F.col("_last")).drop("_last"), "owners")
     met = materialize(
         windows.join(first, "signature")
         .select("signature", "doc", "place", F.col("first.doc").alias("source"),
                 F.col("first.place").alias("source_place"), "more")
         .filter((F.col("doc") != F.col("source")) | (F.col("place") != F.col("source_place"))), "met")
     discard(windows)
+    discard(first)
     found = materialize(verified(rows, stretches(met, least), shingle_words, least, similarity), "passages")
     # Windows of three or more where one is in no passage yet.
     several = met.filter("more")
