@@ -15,8 +15,9 @@ intersection of the two windows bounds the common passage, which is then
 verified shingle by shingle.  A window outside every passage found so has its
 smallest shingle in common with the first document by chance.  It is compared
 with all other windows of its signature by the shingles around that one; those
-with too few shingles that any other document of the group has drop out first,
-so that a frequent phrase in different surroundings costs one sort.
+with too few shingles that any other document of the group has drop out first.
+The others are looked up by their rarest shingles, so a frequent phrase in
+different surroundings does not bring them together.
 """
 
 from __future__ import annotations
