@@ -210,6 +210,36 @@ def test_language_model(docs, rows):
     assert all(r["score"] <= 0 and r["n_known"] == r["n_tokens"] and r["train_tokens"] == total for r in got)
 
 
+def test_language_model_equals_a_plain_softmax(spark, docs, rows):
+    # Small blocks, so that frequent words are spread and large blocks are scored in pieces.
+    model = maxent.Model(maxent.count_words(docs, "text").cache(), block_tokens=700)
+    weights = {
+        r["block"]: np.frombuffer(r["weights"], np.float16).astype(float).reshape(-1, maxent.CLASSES)
+        for r in maxent.train(model, spark.sparkContext.broadcast(model), docs, "text").collect()
+    }
+    assert len(weights) > 10
+    said = {i: re.findall(r"[^ \t-\r]+", (text or "").translate(LOWER)) + ["\n"] for i, text, *_ in rows}
+    counts = Counter(word for i, *_ in rows for word in said[i])
+    got = {r["row"]["doc_id"]: r["score"] for r in maxent.score(docs, docs, block_tokens=700).collect()}
+    for i, text, *_ in rows:
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        tokens, endings, cuts = maxent.tokens_of(data, np.array([0, len(data)]))
+        kinds = model.classes(tokens, endings)
+        n = np.array([counts[word] for word in said[i]])
+        places, blocks, entries = maxent.contexts(model, tokens, cuts, n, kinds)
+        used = {p: (b, three) for p, b, three in zip(places, blocks, maxent.features(entries)[0])}
+        want = 0.0
+        for place, kind in enumerate(kinds):
+            logits = model.prior.astype(float)
+            if place in used:
+                block, three = used[place]
+                logits = logits + sum(weights[block][row] for row in three)
+            want += math.log10(math.exp(logits[kind]) / sum(map(math.exp, logits)))
+            if kind > maxent.OWN_CLASS:
+                want += math.log10((n[place] + 1) / model.within[kind])
+        assert got[i] == pytest.approx(want, rel=1e-4, abs=1e-3)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(1)
     heads = rng.standard_normal((12, 24))
