@@ -42,6 +42,7 @@ BLOCK_TOKENS = 1 << 20
 STEP_WORDS = 1 << 15
 # A weight moves by RATE x slope / sqrt(CALM + the squares of its slopes), so little evidence moves it little.
 RATE, CALM = 1.0, 300
+NEXT_TEXT = 1 << 29
 # Tokens that the overall class shares count for in the first solution of a word's weights.
 PULL = 200
 END, START = np.uint64(0x0123456789ABCDEF), np.uint64(0xFEDCBA9876543210)
@@ -285,7 +286,8 @@ def class_scores(packets: DataFrame, weights: DataFrame, shared) -> DataFrame:
     cut into pieces, each with a copy of the weights.
     """
     pieces = F.floor(F.col("seen") / (4 * shared.value.block_tokens)) + 1
-    large = weights.select("block", pieces.alias("pieces")).filter("pieces > 1")
+    # Written, so that Spark knows how small it is and need not shuffle the packets for it.
+    large = materialize(weights.select("block", pieces.alias("pieces")).filter("pieces > 1"), "large-blocks")
     asked = packets.join(large, "block", "left").select(
         "block", F.pmod(F.xxhash64("id"), F.coalesce("pieces", F.lit(1))).alias("piece"), "id", "texts", "entries",
         F.lit(None).cast("binary").alias("weights"))
@@ -300,8 +302,9 @@ def class_scores(packets: DataFrame, weights: DataFrame, shared) -> DataFrame:
             if not batch.num_rows:
                 continue
             block, ids = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            (texts, cuts), (entries, _) = (unpacked(batch.column(i), np.int32) for i in (3, 4))
-            rows, kinds = features(entries)
+            entries, cuts = unpacked(batch.column(4), np.int32)
+            opens = np.flatnonzero(entries & NEXT_TEXT)
+            rows, kinds = features(entries & (NEXT_TEXT - 1))
             logs = np.empty(len(entries))
             edges = np.flatnonzero(np.append(True, (block[1:] != block[:-1]) | (ids[1:] < 0)))
             for a, b in zip(edges, np.append(edges[1:], len(block))):
@@ -315,13 +318,10 @@ def class_scores(packets: DataFrame, weights: DataFrame, shared) -> DataFrame:
                     part = slice(at, min(at + STEP_WORDS, cuts[b]))
                     every = chances(weights, prior, rows[part])
                     logs[part] = np.log10(np.maximum(every[np.arange(len(every)), kinds[part]], 1e-30))
-            fresh = np.append(True, texts[1:] != texts[:-1])[: len(texts)]
-            fresh[cuts[:-1][cuts[:-1] < len(texts)]] = True
-            first = np.flatnonzero(fresh)
-            sums = np.add.reduceat(logs, first) if len(first) else logs
-            at = np.searchsorted(first, cuts)
+            sums = np.add.reduceat(logs, opens) if len(opens) else logs
             yield pa.RecordBatch.from_arrays(
-                [batch.column(2), packed(texts[first], at), packed(sums, at)], names=["id", "texts", "sums"])
+                [batch.column(2), batch.column(3), packed(sums, np.searchsorted(opens, cuts))],
+                names=["id", "texts", "sums"])
 
     def add(batches):
         for table in whole_groups(batches, "id"):
@@ -366,9 +366,15 @@ def score(docs: DataFrame, learned: DataFrame, text: str = "text", keep=("doc_id
                 order = np.argsort(blocks, kind="stable")
                 block, starts = np.unique(blocks[order], return_index=True)
                 at = np.append(starts, len(order))
-                of = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(cuts))[places]
-                packets.append(pa.StructArray.from_arrays(
-                    [pa.array(block), packed(of[order], at), packed(entries[order], at)], fields=list(packet_kind)))
+                of = np.repeat(np.arange(len(offsets) - 1, dtype=np.int32), np.diff(cuts))[places][order]
+                # A packet names each of its texts once; a mark on an entry says that the next one begins.
+                fresh = np.append(True, of[1:] != of[:-1])[: len(of)]
+                fresh[starts] = True
+                opens = np.flatnonzero(fresh)
+                packets.append(pa.StructArray.from_arrays([
+                    pa.array(block), packed(of[opens], np.searchsorted(opens, at)),
+                    packed(entries[order] | fresh * np.int32(NEXT_TEXT), at),
+                ], fields=list(packet_kind)))
                 # All packets of a slice travel with its first text.
                 sent[first + 1] = len(block)
                 opening = np.zeros(len(tokens))
