@@ -17,6 +17,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobtide.llm import (decontaminate, language, licenses, maxent, mixing, passages, sharding, simhash, tokens,
                          vectors)
 from jobtide.llm.words import slices
@@ -414,3 +415,20 @@ def test_one_per_group_tells_rows_apart_without_keys(spark):
     rows = [(1, one), (1, two), (None, three), (None, three), (None, two), (2, one)]
     kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted(((r["doc_id"] or 0, r["text"]) for r in kept)) == sorted([(1, one), (1, two), (0, three)])
+
+
+def test_pipeline_keeps_clean_documents(spark, tmp_path):
+    texts = {i: invented(200 + i, 60 + 5 * i) for i in range(20)}
+    unwanted = {30: None, 31: "", 32: "4 + 4", 33: invented(300, 20) + " " + " ".join(texts[7].split()[5:25])}
+    rows = [(i, text, "xy", "a", i * 10) for i, text in (texts | {40: texts[3], 41: texts[3]} | unwanted).items()]
+    spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, _row bigint").write.parquet(
+        f"{tmp_path}/documents.parquet")
+    item = " ".join(texts[7].split()[8:22])
+    spark.createDataFrame([("1", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    kept = Counter(row["doc_id"] for row in got)
+    # Only the document that the item comes from and the one that quotes it are lost, and two of three copies.
+    assert len(kept) == 19 and set(kept) - {3, 40, 41} == set(texts) - {3, 7}
+    # One source holds half as many words again as there are, so every document comes once or twice.
+    assert set(kept.values()) == {1, 2}
+    assert all(row["_row"] == row["doc_id"] * 10 and 0 <= row["shard"] < 8 for row in got)
