@@ -255,6 +255,35 @@ def test_near_vectors(spark):
         **{i: int(n) - 1 for i, n in enumerate(near.sum(axis=1))}, 90: 0, 91: 0, 92: 0, 93: 0}
 
 
+def test_components_of_near_vectors_equal_a_plain_search(spark):
+    # Chains whose neighbours are 10 degrees apart: direct links reach one step, components the whole chain.
+    rng = np.random.default_rng(4)
+    data, labels = [], []
+    for chain in range(6):
+        a, b = np.linalg.qr(rng.standard_normal((16, 2)))[0].T
+        for turn in rng.permutation(5 + chain):
+            angle = np.radians(10 * turn)
+            data.append((1 + chain) * (np.cos(angle) * a + np.sin(angle) * b))
+            labels.append(chain % 2)
+    data.append(data[3] * 2)
+    labels.append(labels[3])
+    ids = [int(i) for i in rng.permutation(len(data)) * 3]
+    table = spark.createDataFrame(
+        [(i, row.tolist(), label) for i, row, label in zip(ids, data, labels)], "vec_id bigint, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in vectors.near_vectors(table).collect()}
+    unit = np.array(data) / np.linalg.norm(data, axis=1)[:, None]
+    near = (unit @ unit.T >= 0.98) & (np.array(labels)[:, None] == np.array(labels))
+    want = {}
+    for start in range(len(ids)):
+        reached, edge = {start}, [start]
+        while edge:
+            found = set(np.flatnonzero(near[edge.pop()]).tolist()) - reached
+            reached |= found
+            edge += found
+        want[ids[start]] = (int(near[start].sum()) - 1, min(ids[i] for i in reached))
+    assert got == want
+
+
 def test_licenses(spark):
     texts = ["x Licensed under the Apache License, Version 2.0. All rights reserved", None, "acc by all rights", "CC-BY cc by"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
