@@ -112,6 +112,34 @@ def test_language(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_languages_equal_a_plain_naive_bayes(spark, docs, rows):
+    def grams(text):
+        data = np.frombuffer((text or "").encode(), np.uint8)
+        found = language.ngrams(data, np.array([0, len(data)]))[0].ravel().tolist()
+        return [bucket for bucket in found if bucket < language.BUCKETS]
+
+    labelled = [(i, text, "pqr"[i % 3]) for i, text, *_ in rows]
+    counts = {name: Counter() for name in "pqr"}
+    for _, text, name in labelled:
+        counts[name].update(grams(text))
+    sizes = {name: sum(found.values()) for name, found in counts.items()}
+    model = language.fit(spark.createDataFrame(labelled, "doc_id bigint, text string, lang string"))
+    got = {r["row"]["doc_id"]: r for r in language.predict(docs, model).collect()}
+    for i, text, *_ in rows:
+        if not any(char.isalpha() for char in text or ""):
+            assert (got[i]["lang_pred"], got[i]["score"]) == ("und", 0)
+            continue
+        total = {
+            name: math.log((sizes[name] + 1) / (sum(sizes.values()) + 3)) + sum(
+                math.log((counts[name][bucket] + 0.5) / (sizes[name] + 0.5 * language.BUCKETS)) for bucket in grams(text))
+            for name in "pqr"
+        }
+        best = max(total, key=total.get)
+        assert got[i]["lang_pred"] == best
+        chance = 1 / sum(math.exp(value - total[best]) for value in total.values())
+        assert got[i]["score"] == pytest.approx(chance, abs=0.01)
+
+
 def test_many_languages_are_added_up_in_pieces(monkeypatch):
     rng = np.random.default_rng(1)
     texts = pa.array(["", "ab", invented(1, 400), None, invented(2, 30), "7"])
