@@ -31,6 +31,8 @@ LONGEST = 5
 FILTER_BITS = 27
 WAVE_FACTOR = 256
 SLICE_BYTES = 4 << 20
+# Words in the texts for each range of phrase keys that a task counts at once.
+PART_WORDS = 1 << 20
 
 _BREAKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?\n\x0b\x0c\r"])
 _WORDS = ~(_BREAKS | np.isin(np.arange(256), [32, 9]))
@@ -47,6 +49,10 @@ def texts_by_language(batch: pa.RecordBatch):
         yield codes[first : first + len(offsets) - 1], names, keys, data, offsets
 
 
+def turned(keys: np.ndarray) -> np.ndarray:
+    return keys << np.uint64(_TURN) | keys >> np.uint64(64 - _TURN)
+
+
 class Slice:
     """Words of consecutive texts, hashed with their language, and the phrases they form."""
 
@@ -69,7 +75,7 @@ class Slice:
         """
         keys = self.hashes[at]
         for step in range(1, size):
-            keys = (keys << np.uint64(_TURN) | keys >> np.uint64(64 - _TURN)) ^ self.hashes[at + step]
+            keys = turned(keys) ^ self.hashes[at + step]
         return keys
 
     def frequent(self, size: int, bits: np.ndarray) -> np.ndarray:
@@ -101,7 +107,7 @@ def by_slice(docs: DataFrame, fields: str, rows) -> DataFrame:
 def count_words(docs: DataFrame) -> DataFrame:
     """``lang, key, text, f`` of every word."""
     def rows(part, languages, data):
-        found, at, n = np.unique(part.hashes, return_index=True, return_counts=True)
+        found, at, n = grouped(part.hashes)
         low = LOWER[data].tobytes()
         said = [low[a:b] for a, b in zip(part.words.starts[at], part.words.ends[at])]
         return [languages.take(pa.array(part.code[at])), pa.array(found.astype(np.int64)),
@@ -111,19 +117,57 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "key", "text").agg(F.sum("n").alias("f"))
 
 
-def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray) -> DataFrame:
-    """``head, last, f`` of phrases of ``size`` words: the keys of all words but the last, and of the last."""
+def grouped(keys: np.ndarray, least: int = 1, n: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, where each is found, and its count: its number or the sum of its ``n``.
+
+    Keys with a count below ``least`` are left out.
+    """
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    counts = np.diff(np.append(first, len(keys))) if n is None else np.add.reduceat(n[order], first) if len(n) else n
+    first = first[counts >= least]
+    return keys[first], order[first], counts[counts >= least]
+
+
+def packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """A binary value of ``values[cuts[i]:cuts[i + 1]]`` for each i."""
+    places = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(places), pa.py_buffer(np.ascontiguousarray(values))])
+
+
+def unpacked(column: pa.ChunkedArray, kind) -> np.ndarray:
+    """All values of a column made by ``packed``, one after another."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(value.as_buffer(), kind) for value in column)])
+
+
+def count_phrases(docs: DataFrame, size: int, frequent: np.ndarray, least: int, parts: int) -> DataFrame:
+    """``head, last, f`` of phrases of ``size`` words found ``least`` times or more.
+
+    ``head`` and ``last`` are the keys of all words but the last, and of the last.
+    The keys of a slice are sorted and travel as arrays, one for each of ``parts``
+    ranges of keys; most phrases are rare and never become rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    width = (1 << 64) // parts + 1
 
     def rows(part, languages, data):
         places = part.frequent(size, shared.value)
-        _, first, n = np.unique(part.phrases(places, size), return_index=True, return_counts=True)
-        at = places[first]
-        return [pa.array(part.phrases(at, size - 1).astype(np.int64)),
-                pa.array(part.hashes[at + size - 1].astype(np.int64)), pa.array(n)]
+        keys, first, n = grouped(part.phrases(places, size))
+        edges = np.array([width * i for i in range(1, parts)], np.uint64)
+        cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]])
+        columns = [packed(values, cuts) for values in (keys, part.phrases(places[first], size - 1), n.astype(np.uint32))]
+        return [pa.array(np.arange(parts, dtype=np.int32)), *columns]
+
+    def summed(table: pa.Table) -> pa.Table:
+        keys, heads = unpacked(table["keys"], np.uint64), unpacked(table["heads"], np.uint64)
+        found, at, f = grouped(keys, least, unpacked(table["n"], np.uint32).astype(np.int64))
+        heads = heads[at]
+        last = found ^ turned(heads)
+        return pa.table({"head": heads.view(np.int64), "last": last.view(np.int64), "f": f})
 
-    counted = by_slice(docs, "head bigint, last bigint, n bigint", rows)
-    return counted.groupBy("head", "last").agg(F.sum("n").alias("f"))
+    counted = by_slice(docs, "part int, keys binary, heads binary, n binary", rows)
+    return counted.groupBy("part").applyInArrow(summed, "head bigint, last bigint, f bigint")
 
 
 def key_bits(keys: DataFrame) -> np.ndarray:
@@ -156,9 +200,10 @@ def frequent_phrases(docs: DataFrame, least: int) -> list[DataFrame]:
         "lang", "n", "key", "text", "f", F.array("key").alias("words"), F.array("f").alias("lefts")
     )
     found = [materialize(words, "frequent-words")]
+    parts = 1 + (total.agg(F.sum("n")).first()[0] or 0) // PART_WORDS
     last = found[0].select(F.col("key").alias("last"), F.col("text").alias("_word"))
     for size in range(2, LONGEST + 1):
-        counted = count_phrases(docs, size, key_bits(found[-1])).filter(F.col("f") >= least)
+        counted = count_phrases(docs, size, key_bits(found[-1]), least, parts)
         shorter = found[-1].withColumnRenamed("key", "head").withColumnRenamed("f", "_of_head")
         found.append(materialize(
             counted.join(shorter, "head").join(last, "last").select(

@@ -34,7 +34,8 @@ _powers = {}
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` or more powers of the hash base modulo 2**64, and their inverses."""
     if len(_powers.get("up", ())) < n:
-        size = max(n, SLICE_BYTES + 1)
+        # With room to spare, so that slightly longer slices find them ready.
+        size = max(n + n // 4, SLICE_BYTES + 1)
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
             row = np.full(size, base, np.uint64)
             row[0] = 1

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from jobtide.llm import collocations
@@ -52,12 +53,21 @@ def invented():
 @pytest.mark.parametrize("least,best,covered", [(5, 40, 100), (3, 2000, 80)])
 def test_phrases_equal_a_plain_count(spark, monkeypatch, least, best, covered):
     monkeypatch.setattr(collocations, "WAVE_FACTOR", 16)
+    monkeypatch.setattr(collocations, "PART_WORDS", 5000)
     rows = invented()
     docs = spark.createDataFrame([(*row, 1, "k") for row in rows], "text string, lang string, n int, key string")
     found = collocations.best_phrases(docs, least=least, best=best, covered=covered)
     assert sorted(tuple(row) for row in found.collect()) == counted(rows, least, best, covered)
 
 
+def test_rare_phrases_never_become_rows(spark):
+    texts = [(f"red hot x{i} y{i}", "aa") for i in range(50)]
+    docs = spark.createDataFrame(texts, "text string, lang string").select("lang", "text")
+    every_key = np.full((1 << collocations.FILTER_BITS) // 8, 255, np.uint8)
+    counted = collocations.count_phrases(docs, 2, every_key, least=50, parts=3)
+    assert [row.f for row in counted.collect()] == [50]
+
+
 def test_counts_beyond_64_bits(spark):
     phrases = spark.createDataFrame(
         [("aa", 1, "a b", 3 * 10**9, 7 * 10**12, [4 * 10**9, 3 * 10**9], [5, 2])],
