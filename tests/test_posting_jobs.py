@@ -158,6 +158,11 @@ def test_requested_runs_equal_one_run_after_another(spark, folder):
     pages = found.select("run_id", "shard", "country", "category", "keyword", "start", "next_start").distinct()
     assert rows(pages) == walk(TABLES["run_requests"])
     assert rows(spark.read.json(f"{out}/rejected"), "run_id") == [(7,)]
+    # Many runs may repeat the same listings, so their files are compressed; every row is in them.
+    for kind, read in (("jsonl", spark.read.json), ("csv", spark.read.option("header", "true").csv)):
+        shards = read(f"{out}/shards/{kind}")
+        assert shards.count() == found.count() > 0
+        assert all(name.endswith(".gz") for name in shards.inputFiles())
     # The same requests once more: only the one with a reset, and what follows it, finds anything.
     again = requests.carry_out(spark, folder, out)
     assert {row.run_id for row in again.collect()} == {4, 5}
