@@ -42,6 +42,7 @@ from jobtide.operators.dedup import keep_first
 from jobtide.operators.extract import extract_cards, required_present
 from jobtide.operators.ingest import INGEST_COLUMNS, ListingPipeline
 from jobtide.session import discard, materialize, read_stored
+from jobtide.streaming.state import state_on_disk
 
 UNIT = pages.UNIT
 BUCKETS = 64
@@ -240,17 +241,13 @@ def run_new_keys(stream: DataFrame, out_dir: str, checkpoint: str):
     """Append each unit and URL to ``out_dir`` when a valid card first shows it.
 
     Every usable capture counts, and nothing written is taken back.  The
-    state has one entry per key; on a cluster keep it in the RocksDB state
-    store (``spark.sql.streaming.stateStore.providerClass``).
+    state has one entry per key and is kept on disk.
     """
     cards = extract_cards(stream.filter(pages.is_usable()), carry=tuple(UNIT))
     keys = required_present(cards).select(*UNIT, "job_url").dropDuplicates()
-    return (
-        keys.writeStream.format("parquet").option("path", out_dir)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = keys.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+    with state_on_disk(stream.sparkSession):
+        return writer.trigger(availableNow=True).start()
 
 
 def capture_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:

@@ -5,8 +5,7 @@ delivered copies are dropped by ``capture_id`` with streaming state, and
 the counts are aggregated per shard and tumbling UTC hour of ``fetched_at``.
 There is no watermark: a row that arrives days late still lands in its
 window, which is what a feed-health count needs.  The state is one entry
-per capture id and per window; on a cluster it belongs in the RocksDB state
-store (``spark.sql.streaming.stateStore.providerClass``).
+per capture id and per window, kept on disk.
 """
 
 from __future__ import annotations
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import shard_name
 from jobtide.operators.extract import count_cards
+from jobtide.streaming.state import state_on_disk
 
 
 def hourly_counts(captures: DataFrame) -> DataFrame:
@@ -37,13 +37,9 @@ def run_hourly_counts(stream: DataFrame, out_dir: str, checkpoint: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/v={batch_id}")
 
-    return (
-        hourly_counts(stream).writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    writer = hourly_counts(stream).writeStream.outputMode("complete").foreachBatch(publish)
+    with state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def read_hourly_counts(spark, out_dir: str) -> DataFrame:
