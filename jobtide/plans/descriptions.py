@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.operators import details, pages
-from jobtide.plans.similarity import connected_components, minhash_bands, shingle_sets
+from jobtide.plans.similarity import connected_components, minhash_bands, shingles_of, word_lists
 from jobtide.session import materialize
 from jobtide.sources.tables import Catalog
 
@@ -22,18 +22,25 @@ def representative_links(texts: DataFrame, least: float = LINK) -> DataFrame:
     are not elect another one among themselves, until each has been compared
     with a text it is like or stands for itself.  A band of any size so gives
     rows in proportion to its texts, never their pairs.
+
+    ``texts`` has ``text_id`` and ``text``, its words joined by spaces.  Shingles
+    repeat every word three times, so texts travel as words and are cut into
+    shingles where they are compared.
     """
-    left, links = materialize(minhash_bands(texts).distinct(), "bands"), None
-    shingles = texts.select("text_id", "shingles")
+    words = texts.select("text_id", F.split("text", " ").alias("words"))
+    sets = words.select("text_id", shingles_of(F.col("words")).alias("shingles"))
+    left, links = materialize(minhash_bands(sets).distinct(), "bands"), None
     while True:
         heads = left.groupBy("band_key").agg(F.min("text_id").alias("head"), F.count("*").alias("_n"))
         heads = materialize(heads.filter("_n > 1").select("band_key", "head"), "heads")
         asked = left.join(heads, "band_key").filter("text_id <> head")
-        mine = shingles.withColumnRenamed("shingles", "_mine")
-        theirs = shingles.select(F.col("text_id").alias("head"), F.col("shingles").alias("_theirs"))
+        mine = texts.select("text_id", F.col("text").alias("_my_text"))
+        theirs = texts.select(F.col("text_id").alias("head"), F.col("text").alias("_their_text"))
         alike = F.size(F.array_intersect("_mine", "_theirs")) / F.size(F.array_union("_mine", "_theirs"))
         pairs = materialize(
             asked.select("text_id", "head").distinct().join(mine, "text_id").join(theirs, "head")
+            .select("text_id", "head", F.split("_my_text", " ").alias("_my_words"), F.split("_their_text", " ").alias("_their_words"))
+            .select("text_id", "head", shingles_of(F.col("_my_words")).alias("_mine"), shingles_of(F.col("_their_words")).alias("_theirs"))
             .select("text_id", "head", (alike >= least).alias("alike")),
             "compared",
         )
@@ -49,9 +56,12 @@ def cluster_descriptions(docs: DataFrame) -> DataFrame:
 
     URLs with the same words share a text, which is compared once.
     """
-    text_id = F.sha2(F.array_join(F.array_sort("shingles"), "|"), 256)
-    named = materialize(shingle_sets(docs).select("job_url", text_id.alias("text_id"), "shingles"), "shingles")
-    texts = materialize(named.groupBy("text_id").agg(F.first("shingles").alias("shingles")), "texts")
+    # As bytes, a digest takes half the room of its hexadecimal form and has the same order.
+    text_id = F.unhex(F.sha2(F.array_join(F.array_sort(shingles_of(F.col("words"))), "|"), 256))
+    named = materialize(
+        word_lists(docs).select("job_url", text_id.alias("text_id"), F.array_join("words", " ").alias("text")), "named-texts"
+    )
+    texts = materialize(named.groupBy("text_id").agg(F.first("text").alias("text")), "texts")
     groups = connected_components(texts.select(F.col("text_id").alias("node")), representative_links(texts))
     urls = named.select("job_url", F.col("text_id").alias("node")).join(groups, "node")
     sizes = urls.groupBy("component").agg(F.min("job_url").alias("cluster"), F.count("*").alias("cluster_size"))

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import normal_form, posting_key, unit_id
@@ -34,23 +34,31 @@ SHINGLE_WORDS = 3
 MIN_WORDS = 5
 
 
-def shingle_sets(docs: DataFrame, text_col: str = "description") -> DataFrame:
-    """``job_url, shingles``: distinct runs of three lower-cased words, for
-    texts of at least five words (words are runs of letters or digits)."""
+def word_lists(docs: DataFrame, text_col: str = "description") -> DataFrame:
+    """``job_url, words``: the lower-cased words (runs of letters or digits) of texts of at least five."""
     words = F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"[\p{L}\p{N}]+"), 0)
-    with_words = docs.select("job_url", words.alias("_w")).filter(F.size("_w") >= MIN_WORDS)
-    idx = F.sequence(F.lit(0), F.size("_w") - SHINGLE_WORDS)
-    shingles = F.array_distinct(
-        F.transform(idx, lambda i: F.concat_ws(" ", *[F.get(F.col("_w"), i + k) for k in range(SHINGLE_WORDS)]))
+    return docs.select("job_url", words.alias("words")).filter(F.size("words") >= MIN_WORDS)
+
+
+def shingles_of(words: Column) -> Column:
+    """The distinct runs of three words in a list of at least as many."""
+    idx = F.sequence(F.lit(0), F.size(words) - SHINGLE_WORDS)
+    return F.array_distinct(
+        F.transform(idx, lambda i: F.concat_ws(" ", *[F.get(words, i + k) for k in range(SHINGLE_WORDS)]))
     )
-    return with_words.select("job_url", shingles.alias("shingles"))
+
+
+def shingle_sets(docs: DataFrame, text_col: str = "description") -> DataFrame:
+    """``job_url, shingles``: distinct runs of three words, for texts of at least five words."""
+    return word_lists(docs, text_col).select("job_url", shingles_of(F.col("words")).alias("shingles"))
 
 
 def minhash_bands(texts: DataFrame) -> DataFrame:
     """``text_id, band_key``: one row per band of each text's MinHash signature."""
     seeds = F.array(*[F.lit(s) for s in range(BANDS * ROWS)])
     sig = F.transform(seeds, lambda s: F.array_min(F.transform("shingles", lambda x: F.xxhash64(x, s))))
-    with_sig = texts.select("text_id", sig.alias("_sig"))
+    # Shingles named only once would be worked out anew for every seed.
+    with_sig = texts.select("text_id", F.when(F.size("shingles") > 0, sig).alias("_sig"))
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda b: F.xxhash64(b, F.slice("_sig", b * ROWS + 1, ROWS)),

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from jobtide.plans import descriptions
+from jobtide.session import materialize
 from test_near_duplicates import shingles
 
 
@@ -48,3 +49,17 @@ def test_one_text_on_many_urls_gives_one_row_each(spark):
     found = descriptions.cluster_descriptions(docs)
     assert [tuple(row) for row in found.groupBy("cluster", "cluster_size").count().collect()] == [
         ("https://jobs.test/0", 100_000, 100_000)]
+
+
+def test_texts_are_stored_as_words(spark, monkeypatch):
+    stored = {}
+
+    def spy(df, name):
+        stored[name] = df.columns
+        return materialize(df, name)
+
+    monkeypatch.setattr(descriptions, "materialize", spy)
+    docs = [(f"https://jobs.test/{i}", "One two, three four five six") for i in range(3)]
+    found = descriptions.cluster_descriptions(spark.createDataFrame(docs, "job_url string, description string"))
+    assert {row.cluster_size for row in found.collect()} == {3}
+    assert stored["texts"] == ["text_id", "text"] and not any("shingles" in columns for columns in stored.values())
