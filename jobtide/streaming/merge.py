@@ -103,7 +103,8 @@ class IncrementalMerge:
         source_order = [(F.col("file_name") != mg.CANONICAL_FILE), F.col("file_name"), F.col("line_no")]
         first = keep_first(rows, ["job_url"], source_order)
         runs = self._runs(until=batch_id)
-        known = self._listings(runs).select(F.col("job_url").alias("_u"))
+        # As many URLs as were ever published: both sides are shuffled, none is sent to every executor.
+        known = self._listings(runs).select(F.col("job_url").alias("_u")).hint("merge")
         new = first.join(known, first["job_url"].eqNullSafe(known["_u"]), "left_anti")
         self._insert(new, runs, batch_id)
 

@@ -40,3 +40,12 @@ def test_batches_rewrite_only_the_runs_they_fall_into(spark):
     written = spark.read.parquet(f"{job.root}/rows").groupBy("batch_id").agg(F.count("*")).collect()
     assert dict(map(tuple, written))[1] <= 5
     assert 3 not in dict(map(tuple, written))
+
+
+def test_published_urls_are_compared_by_shuffling(spark, monkeypatch, capsys):
+    job = IncrementalMerge(spark, scratch_path(spark, "t-known"))
+    job.process(spark.createDataFrame(lines_of("jobs.jsonl", [("de", "t", "u0"), ("fr", "t", "u1")]), LINES), 0)
+    monkeypatch.setattr(job, "_insert", lambda new, runs, batch_id: new.explain())
+    job.process(spark.createDataFrame(lines_of("shards/a.jsonl", [("de", "t", "u0"), ("de", "t", "u2")]), LINES), 1)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "LeftAnti" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
